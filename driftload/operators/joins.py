@@ -1,0 +1,30 @@
+"""Joins against small derived tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side is broadcast only when its counted rows stay under this bound;
+# beyond it the join falls back to a shuffle join.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with a side that is usually tiny (one row per season, say).
+
+    The small side is counted first; it is broadcast only if it has at most
+    ``max_rows`` rows, otherwise an ordinary shuffle join is planned.  The
+    count runs once on an aggregated side, so it is cheap.
+    """
+    n = small.count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on=list(on), how=how)
