@@ -302,18 +302,19 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def reopen_namespace(spark: SparkSession, namespace: Namespace) -> list[str]:
-    """Register a namespace's tables again from their storage, in a new session.
+def reopen_namespace(spark: SparkSession, name: str, storage: str) -> list[str]:
+    """Register the tables stored under ``storage`` (a namespace's database
+    folder) as database ``name``, as a new session must after the catalog
+    that loaded them is gone.
 
     Reads each table's latest metadata record, recreates seasonal tables
     over their folders and recovers their partitions, and points snapshot
     views at their current version.  Returns the tables registered.
     """
-    store = TableStore(spark, namespace)
-    store.ensure_namespaces(staging=False)
-    root = store.database_path(namespace.name)
+    storage = storage.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} LOCATION '{storage}'")
     try:
-        metas = spark.read.text(f"{root}/*/_meta/*")
+        metas = spark.read.text(f"{storage}/*/_meta/*")
     except Exception:
         # No metadata record yet: nothing to reopen.
         return []
@@ -333,21 +334,21 @@ def reopen_namespace(spark: SparkSession, namespace: Namespace) -> list[str]:
     for r in sorted(records, key=lambda r: r["table"]):
         meta = json.loads(r["value"])
         schema = T.StructType.fromJson(json.loads(meta["schema"]))
-        name = store.fq(r["table"])
-        if store.exists(r["table"]):
+        fq = qualified(name, r["table"])
+        if spark.catalog.tableExists(fq):
             done.append(r["table"])
             continue
         if meta["kind"] == "snapshot":
-            spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{meta['current']}`")
+            spark.sql(f"CREATE OR REPLACE VIEW {fq} AS SELECT * FROM parquet.`{meta['current']}`")
         else:
             parts_sql = ", ".join(quote(c) for c in meta["partition_by"])
             spark.sql(
-                f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet "
+                f"CREATE TABLE {fq} ({_ddl(schema)}) USING parquet "
                 f"OPTIONS (partitionOverwriteMode 'dynamic') "
                 + (f"PARTITIONED BY ({parts_sql}) " if parts_sql else "")
                 + f"LOCATION '{meta['current']}'"
             )
             if parts_sql:
-                spark.catalog.recoverPartitions(f"{quote(namespace.name)}.{quote(r['table'])}")
+                spark.catalog.recoverPartitions(fq)
         done.append(r["table"])
     return done
