@@ -18,8 +18,15 @@ from .schema import (
     storable_type,
     type_drift,
 )
+from .schema_frames import case_collision_frame, schema_diff_frame, schema_fold_frame, type_drift_frame
+from .versions import latest_load_rows
 
 __all__ = [
+    "case_collision_frame",
+    "latest_load_rows",
+    "schema_diff_frame",
+    "schema_fold_frame",
+    "type_drift_frame",
     "FoldedColumn",
     "NewColumn",
     "SchemaError",

@@ -45,12 +45,10 @@ from ..operators.schema import (
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; per-run namespaces go there."""
+def work_root(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``), if any."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
-    return root.rstrip("/")
+    return root.rstrip("/") if root else None
 
 
 def _version_name() -> str:
@@ -79,9 +77,11 @@ class Namespace:
 
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str = "lake") -> Namespace:
-        """A namespace of its own under the session's shared work folder."""
+        """A namespace of its own, under the session's shared checkpoint folder
+        when one is set, else in the warehouse."""
         name = f"{prefix}_{uuid.uuid4().hex[:10]}"
-        return cls(name, f"{work_root(spark)}/{name}")
+        root = work_root(spark)
+        return cls(name, f"{root}/{name}" if root else None)
 
 
 class TableStore:
@@ -189,7 +189,7 @@ class TableStore:
         return [c.name for c in new]
 
     def _partition_columns(self, table: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(table, self.ns.name)
+        cols = self.spark.catalog.listColumns(self.fq(table))
         return [c.name for c in cols if c.isPartition]
 
     def insert_by_name(self, table: str, batch: DataFrame, overwrite: bool = False) -> None:

@@ -9,9 +9,11 @@ planning never calls it.  It may return a ``pyarrow.Table``, a
 from __future__ import annotations
 
 import itertools
+import sys
 from collections.abc import Callable
 from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -44,8 +46,10 @@ def season_function_source(fetch: Callable[[int], Any], schema: T.StructType, na
     """Build a data source class whose partitions are seasons read by ``fetch``.
 
     Read it with ``spark.read.format(name).option("beg", b).option("end", e)``;
-    seasons are ``[beg, end)``.
+    seasons are ``[beg, end)``.  The classes are shipped to executors by
+    value, so executors need not have this package installed.
     """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     source_name = name or f"season_function_{next(_counter)}"
     ddl = schema
 
