@@ -14,7 +14,7 @@ SELECT dataset_key, table_name, source_table,
                     CASE WHEN stat_type IS NOT NULL THEN 'stat_type=' || stat_type END,
                     CASE WHEN level IS NOT NULL THEN 'level=' || level END,
                     CASE WHEN frequency IS NOT NULL THEN 'frequency=' || frequency END],
-                   x -> x IS NOT NULL) AS filters,
+                   lambda x: x IS NOT NULL) AS filters,
        CASE WHEN s_type IS NOT NULL THEN ['s_type'] ELSE CAST([] AS VARCHAR[]) END AS unapplied
 FROM feed_catalog
 """
@@ -33,14 +33,14 @@ VARIANT_SELECTION = "SELECT * FROM qbr_ratings WHERE level = 'college' AND frequ
 
 DOWNCAST_FLOATS = """
 SELECT * REPLACE (
-  CAST(CASE WHEN isnan(passing_yards) THEN NULL ELSE passing_yards END AS FLOAT) AS passing_yards,
-  CAST(CASE WHEN isnan(interceptions) THEN NULL ELSE interceptions END AS FLOAT) AS interceptions,
-  CAST(CASE WHEN isnan(sacks) THEN NULL ELSE sacks END AS FLOAT) AS sacks,
-  CAST(CASE WHEN isnan(rushing_yards) THEN NULL ELSE rushing_yards END AS FLOAT) AS rushing_yards,
-  CAST(CASE WHEN isnan(receiving_yards) THEN NULL ELSE receiving_yards END AS FLOAT) AS receiving_yards,
-  CAST(CASE WHEN isnan(fantasy_points) THEN NULL ELSE fantasy_points END AS FLOAT) AS fantasy_points,
-  CAST(CASE WHEN isnan(fantasy_points_ppr) THEN NULL ELSE fantasy_points_ppr END AS FLOAT) AS fantasy_points_ppr,
-  CAST(CASE WHEN isnan(target_share) THEN NULL ELSE target_share END AS FLOAT) AS target_share)
+  CAST(CASE WHEN CAST(passing_yards AS VARCHAR) = 'nan' THEN NULL ELSE passing_yards END AS FLOAT) AS passing_yards,
+  CAST(CASE WHEN CAST(interceptions AS VARCHAR) = 'nan' THEN NULL ELSE interceptions END AS FLOAT) AS interceptions,
+  CAST(CASE WHEN CAST(sacks AS VARCHAR) = 'nan' THEN NULL ELSE sacks END AS FLOAT) AS sacks,
+  CAST(CASE WHEN CAST(rushing_yards AS VARCHAR) = 'nan' THEN NULL ELSE rushing_yards END AS FLOAT) AS rushing_yards,
+  CAST(CASE WHEN CAST(receiving_yards AS VARCHAR) = 'nan' THEN NULL ELSE receiving_yards END AS FLOAT) AS receiving_yards,
+  CAST(CASE WHEN CAST(fantasy_points AS VARCHAR) = 'nan' THEN NULL ELSE fantasy_points END AS FLOAT) AS fantasy_points,
+  CAST(CASE WHEN CAST(fantasy_points_ppr AS VARCHAR) = 'nan' THEN NULL ELSE fantasy_points_ppr END AS FLOAT) AS fantasy_points_ppr,
+  CAST(CASE WHEN CAST(target_share AS VARCHAR) = 'nan' THEN NULL ELSE target_share END AS FLOAT) AS target_share)
 FROM player_weeks
 """
 
