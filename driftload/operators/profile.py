@@ -47,20 +47,32 @@ def column_null_profile(table: DataFrame, season_col: str = "season") -> DataFra
 def approx_column_profile(table: DataFrame, season_col: str = "season", rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-NULL values per season and column (HyperLogLog++).
 
-    ``rsd`` is the relative standard deviation of each estimate; 0.01 keeps
-    estimates well inside 5 % of the exact count.  Output:
+    Each row is unfolded into one (season, column, value hash) entry per
+    column, and one sketch is kept per (season, column) group, so a task
+    holds one small sketch per group instead of one very wide row of
+    sketches per season.  Values are hashed with 64-bit xxhash, exact on
+    text.  ``rsd`` is the relative standard deviation of each estimate;
+    0.01 keeps estimates well inside 5 % of the exact count.  Output:
     ``season, column_name, approx_distinct``.
     """
     fields = table.schema.fields
-    aggs = [F.approx_count_distinct(F.col(quote(f.name)), rsd).alias(f"c{i}") for i, f in enumerate(fields)]
-    wide = table.groupBy(F.col(quote(season_col)).alias("season")).agg(*aggs)
-    pairs = F.array(
+    names = F.array(*[F.lit(f.name) for f in fields])
+    entries = F.array(
         *[
-            F.struct(F.lit(f.name).alias("column_name"), F.col(f"c{i}").cast("double").alias("approx_distinct"))
+            F.struct(
+                F.lit(i).alias("i"),
+                F.when(F.col(quote(f.name)).isNotNull(), F.xxhash64(F.col(quote(f.name)))).alias("h"),
+            )
             for i, f in enumerate(fields)
         ]
     )
-    return wide.select(F.col("season").cast("int").alias("season"), F.inline(pairs))
+    long = table.select(F.col(quote(season_col)).alias("season"), F.inline(entries))
+    sketched = long.groupBy("season", "i").agg(F.approx_count_distinct("h", rsd).alias("n"))
+    return sketched.select(
+        F.col("season").cast("int").alias("season"),
+        F.element_at(names, F.col("i") + 1).alias("column_name"),
+        F.col("n").cast("double").alias("approx_distinct"),
+    )
 
 
 def season_load_profile(
