@@ -380,9 +380,10 @@ def stream_season_append(spark, source_dir, target=None, run_ts=None, max_files_
     """Ingest play-by-play as a stream into table ``pbp``, stamped and appended as rows arrive."""
     store = TableStore(spark, target or Namespace.fresh(spark))
     path = f"{source_dir.rstrip('/')}/{{plays.parquet}}"
-    query = stream_append(source_stream(spark, path, max_files_per_trigger=max_files_per_trigger), store, "pbp", run_ts)
+    stream = source_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    query = stream_append(stream, store, "pbp", run_ts)
     query.awaitTermination()
-    return publish_stream_table(store, "pbp")
+    return publish_stream_table(store, "pbp", stream.columns + ["_date_loaded"])
 
 
 def stream_plays_latest(spark, source_dir, target=None, max_files_per_trigger=None) -> DataFrame:

@@ -16,16 +16,26 @@ from .errors import LoadError
 from .refresh import prepare_batch
 
 
-def append_season(store: TableStore, table: str, batch: DataFrame, stage: bool = True) -> int:
+def append_season(
+    store: TableStore,
+    table: str,
+    batch: DataFrame,
+    stage: bool = True,
+    season: int | None = None,
+) -> int:
     """Append one prepared batch to an existing table, evolving its schema.
 
     With ``stage`` the batch is written to the staging table first and
     appended from there, so the source is read once and the append reads
-    finished files.  Returns rows appended.
+    finished files.  ``season`` says the batch holds only that season, so
+    it is written as a static partition.  Returns rows appended.
     """
-    rows = store.stage(table, batch) if stage else batch
-    store.append_evolving(table, rows)
-    return rows.count()
+    if stage:
+        store.append_evolving(table, store.stage(table, batch), season)
+        return store.staged_rows[table]
+    before = store.read(table).count()
+    store.append_evolving(table, batch, season)
+    return store.read(table).count() - before
 
 
 def backfill_seasons(
@@ -37,14 +47,17 @@ def backfill_seasons(
     downcast: bool = False,
     stage: bool = True,
     dataset: str | None = None,
+    single_season: bool = False,
 ) -> dict[int, int]:
     """Load season batches in ascending order, each committed on its own.
 
     The first batch creates the table (even when empty); each later one is
     staged, its new columns are added as nullable, and its rows are
     appended by name.  A failure raises :class:`LoadError` naming the
-    dataset and season; seasons committed before it stay.  Returns rows
-    written per season.
+    dataset and season; seasons committed before it stay.  With
+    ``single_season`` each key is the season every row of its batch
+    belongs to (as season scans guarantee), and appends write that one
+    partition directly.  Returns rows written per season.
     """
     run_ts = run_timestamp(run_ts)
     written: dict[int, int] = {}
@@ -54,7 +67,7 @@ def backfill_seasons(
             if not store.exists(table):
                 written[season] = store.create_seasonal(table, batch, season_col)
             else:
-                written[season] = append_season(store, table, batch, stage)
+                written[season] = append_season(store, table, batch, stage, season if single_season else None)
         except Exception as exc:
             raise LoadError(dataset or table, season, exc) from exc
     return written

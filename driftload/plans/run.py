@@ -93,6 +93,7 @@ def load(
                 spec.downcast,
                 stage,
                 spec.key,
+                single_season=True,
             )
             loads.append(DatasetLoad(spec, counts, sum(counts.values())))
         else:

@@ -29,7 +29,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,7 @@ from ..operators.schema import (
 )
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+ORDER_PROPERTY = "driftload.column_order"
 
 
 def work_root(spark: SparkSession) -> str | None:
@@ -91,6 +92,8 @@ class TableStore:
         self.spark = spark
         self.ns = namespace
         self._staged_this_run: dict[str, list[str]] = {}
+        self.staged_rows: dict[str, int] = {}
+        self._partitions: dict[str, list[str]] = {}
 
     # -- namespaces ------------------------------------------------------
 
@@ -125,10 +128,36 @@ class TableStore:
         return self.spark.catalog.tableExists(self.fq(table, staging))
 
     def read(self, table: str, staging: bool = False) -> DataFrame:
-        return self.spark.table(self.fq(table, staging))
+        """The table with its columns in their logical order.
+
+        Partitioned storage moves the season column last; the logical order
+        puts it back where the first batch had it, and places each added
+        column after the batch column that preceded it.
+        """
+        df = self.spark.table(self.fq(table, staging))
+        if staging:
+            return df
+        order = self.column_order(table)
+        if order and sorted(order) == sorted(df.columns):
+            return df.select(*[F.col(quote(c)) for c in order])
+        return df
 
     def schema(self, table: str) -> T.StructType:
-        return self.read(table).schema
+        """The stored schema, in storage order (what positional inserts follow)."""
+        return self.spark.table(self.fq(table)).schema
+
+    def column_order(self, table: str) -> list[str] | None:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.fq(table)} ('{ORDER_PROPERTY}')").collect()
+        value = rows[0][-1] if rows else None
+        try:
+            return json.loads(value)
+        except (TypeError, ValueError):
+            return None
+
+    def _set_column_order(self, table: str, order: list[str]) -> None:
+        self.spark.sql(
+            f"ALTER TABLE {self.fq(table)} SET TBLPROPERTIES ('{ORDER_PROPERTY}' = {_sql_string(json.dumps(order))})"
+        )
 
     def tables(self) -> list[str]:
         return sorted(t.name for t in self.spark.catalog.listTables(self.ns.name))
@@ -139,9 +168,17 @@ class TableStore:
 
     # -- metadata beside the data ----------------------------------------
 
-    def _write_meta(self, table: str, kind: str, schema: T.StructType, partition_by: list[str], current: str) -> None:
+    def _write_meta(
+        self,
+        table: str,
+        kind: str,
+        schema: T.StructType,
+        partition_by: list[str],
+        current: str,
+        order: list[str] | None = None,
+    ) -> None:
         record = json.dumps(
-            {"kind": kind, "schema": schema.json(), "partition_by": partition_by, "current": current}
+            {"kind": kind, "schema": schema.json(), "partition_by": partition_by, "current": current, "order": order}
         )
         path = f"{self.table_path(table)}/_meta/{_version_name()}"
         self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(path)
@@ -155,7 +192,7 @@ class TableStore:
         """
         check_case_collisions(batch.schema)
         path = self.table_path(table)
-        batch = _storable(batch)
+        batch, rows = _counted(_storable(batch))
         (
             batch.write.format("parquet")
             .partitionBy(season_col)
@@ -163,8 +200,11 @@ class TableStore:
             .option("path", path)
             .saveAsTable(self.fq(table))
         )
-        self._write_meta(table, "seasonal", self.schema(table), [season_col], path)
-        return self.read(table).count()
+        order = list(batch.columns)
+        self._partitions[table] = [season_col]
+        self._set_column_order(table, order)
+        self._write_meta(table, "seasonal", self.schema(table), [season_col], path, order)
+        return rows()
 
     def validate(self, table: str, batch: T.StructType) -> None:
         """Reject a batch before anything changes: colliding names or types that cannot convert."""
@@ -181,33 +221,66 @@ class TableStore:
         new = schema_diff(batch, self.schema(table), self.case_sensitive)
         if not new:
             return []
+        order = self.column_order(table) or self.schema(table).names
         cols = ", ".join(f"{quote(c.name)} {storable_type(c.data_type).simpleString()}" for c in new)
         self.spark.sql(f"ALTER TABLE {self.fq(table)} ADD COLUMNS ({cols})")
-        self.spark.catalog.refreshTable(f"{quote(self.ns.name)}.{quote(table)}")
+        self.spark.catalog.refreshTable(self.fq(table))
+        order = _merge_order(order, batch.names, [c.name for c in new])
+        self._set_column_order(table, order)
         partition_by = self._partition_columns(table)
-        self._write_meta(table, "seasonal", self.schema(table), partition_by, self.table_path(table))
+        self._write_meta(table, "seasonal", self.schema(table), partition_by, self.table_path(table), order)
         return [c.name for c in new]
 
     def _partition_columns(self, table: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(self.fq(table))
-        return [c.name for c in cols if c.isPartition]
-
-    def insert_by_name(self, table: str, batch: DataFrame, overwrite: bool = False) -> None:
+        """Partition columns of a table; they never change, so they are looked up once."""
+        if table not in self._partitions:
+            cols = self.spark.catalog.listColumns(self.fq(table))
+            self._partitions[table] = [c.name for c in cols if c.isPartition]
+        return self._partitions[table]
+
+    def insert_by_name(
+        self,
+        table: str,
+        batch: DataFrame,
+        overwrite: bool = False,
+        partition_value: int | None = None,
+    ) -> None:
         """Append (or, with ``overwrite``, replace the seasons present in) the
-        batch, matching columns by name after conforming them to the table."""
+        batch, matching columns by name after conforming them to the table.
+
+        With ``partition_value`` the whole batch belongs to that one season
+        and is written as a static partition: the writer then needs no sort
+        by season before writing, which matters when a season is large.
+        """
         target = self.schema(table)
-        conform(batch, target, self.case_sensitive).write.insertInto(self.fq(table), overwrite=overwrite)
+        shaped = conform(batch, target, self.case_sensitive)
+        parts = self._partition_columns(table) if partition_value is not None else []
+        if len(parts) != 1:
+            shaped.write.insertInto(self.fq(table), overwrite=overwrite)
+            return
+        data_cols = [f.name for f in target.fields if f.name != parts[0]]
+        view = f"driftload_batch_{uuid.uuid4().hex[:8]}"
+        shaped.select(*[F.col(quote(c)) for c in data_cols]).createOrReplaceTempView(view)
+        verb = "OVERWRITE TABLE" if overwrite else "INTO"
+        try:
+            self.spark.sql(
+                f"INSERT {verb} {self.fq(table)} PARTITION ({quote(parts[0])} = {int(partition_value)}) "
+                f"SELECT {', '.join(quote(c) for c in data_cols)} FROM {quote(view)}"
+            )
+        finally:
+            self.spark.catalog.dropTempView(view)
 
-    def append_evolving(self, table: str, batch: DataFrame) -> list[str]:
+    def append_evolving(self, table: str, batch: DataFrame, season: int | None = None) -> list[str]:
         """Validate, add new columns, then append by name.  Returns added columns.
 
         Validation runs before the table changes; the column change and the
         append are separate steps, as in any catalog without multi-statement
-        transactions, so a failed append leaves the added columns.
+        transactions, so a failed append leaves the added columns.  Pass
+        ``season`` when every row of the batch belongs to that season.
         """
         self.validate(table, batch.schema)
         added = self.add_columns(table, batch.schema)
-        self.insert_by_name(table, batch)
+        self.insert_by_name(table, batch, partition_value=season)
         return added
 
     def replace_season(self, table: str, season_col: str, season: int, batch: DataFrame) -> None:
@@ -241,8 +314,9 @@ class TableStore:
         """
         check_case_collisions(batch.schema)
         path = f"{self.table_path(table, staging=True)}/{_version_name()}"
+        batch, rows = _counted(_storable(batch))
         (
-            _storable(batch)
+            batch
             .write.format("parquet")
             .mode("overwrite")
             .option("path", path)
@@ -252,6 +326,7 @@ class TableStore:
         for old in earlier:
             _remove_own_folder(self.spark, old)
         earlier[:] = [path]
+        self.staged_rows[table] = rows()
         return self.read(table, staging=True)
 
     # -- snapshots -------------------------------------------------------
@@ -280,6 +355,28 @@ class TableStore:
         return self.spark.catalog.getTable(f"{self.ns.name}.{table}").tableType
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _merge_order(order: list[str], batch: list[str], new: list[str]) -> list[str]:
+    """Place each new column right after the column that precedes it in the batch."""
+    out = list(order)
+    for name in new:
+        i = batch.index(name)
+        before = batch[i - 1] if i > 0 else None
+        at = out.index(before) + 1 if before in out else (0 if before is None else len(out))
+        out.insert(at, name)
+    return out
+
+
+def _counted(df: DataFrame):
+    """Attach a row counter that fills in when the DataFrame is written."""
+    obs = Observation()
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    return observed, lambda: int(obs.get["rows"])
+
+
 def _storable(df: DataFrame) -> DataFrame:
     """Untyped columns cannot be appended to later, so store them as text."""
     if not any(isinstance(f.dataType, T.NullType) for f in df.schema.fields):
@@ -350,5 +447,9 @@ def reopen_namespace(spark: SparkSession, name: str, storage: str) -> list[str]:
             )
             if parts_sql:
                 spark.catalog.recoverPartitions(fq)
+            if meta.get("order"):
+                spark.sql(
+                    f"ALTER TABLE {fq} SET TBLPROPERTIES ('{ORDER_PROPERTY}' = {_sql_string(json.dumps(meta['order']))})"
+                )
         done.append(r["table"])
     return done

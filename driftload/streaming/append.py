@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+from ..functions.names import quote
 from ..functions.stamp import run_timestamp
 from ..plans.refresh import prepare_batch
 from ..sinks.tables import TableStore
@@ -55,11 +56,16 @@ def stream_append(
     return query
 
 
-def publish_stream_table(store: TableStore, table: str) -> DataFrame:
-    """Expose the sink folder as ``<namespace>.<table>`` and return it."""
+def publish_stream_table(store: TableStore, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Expose the sink folder as ``<namespace>.<table>`` and return it.
+
+    ``columns`` gives the view's column order (the stream's own order);
+    the folder's partition column would otherwise come last.
+    """
     path = store.table_path(table)
-    store.spark.sql(f"CREATE OR REPLACE VIEW {store.fq(table)} AS SELECT * FROM parquet.`{path}`")
-    return store.read(table)
+    select = ", ".join(quote(c) for c in columns) if columns else "*"
+    store.spark.sql(f"CREATE OR REPLACE VIEW {store.fq(table)} AS SELECT {select} FROM parquet.`{path}`")
+    return store.spark.table(store.fq(table))
 
 
 def source_stream(spark, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
