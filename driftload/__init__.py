@@ -8,18 +8,20 @@ missing ones read NULL, and rows are appended by column name.
 
 from .functions import STAMP_COLUMN, normalize_for_storage, run_timestamp, with_load_stamp
 from .plans import LoadError, backfill_one_pass, backfill_seasons, full_refresh, load, reconcile
-from .sinks import Namespace, TableStore, reopen_namespace
+from .sinks import JdbcStore, Namespace, TableStore, embedded_derby_url, reopen_namespace
 from .sources import DEFAULT_YEARS, DatasetSpec, select_datasets, specs_from_catalog
 
 __all__ = [
     "DEFAULT_YEARS",
     "STAMP_COLUMN",
     "DatasetSpec",
+    "JdbcStore",
     "LoadError",
     "Namespace",
     "TableStore",
     "backfill_one_pass",
     "backfill_seasons",
+    "embedded_derby_url",
     "full_refresh",
     "load",
     "normalize_for_storage",

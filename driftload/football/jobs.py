@@ -27,6 +27,7 @@ from ..operators.profile import season_row_counts
 from ..operators.versions import latest_load_rows as _latest_load_rows
 from ..plans.reconcile import reconcile
 from ..plans.run import RunResult, load
+from ..sinks.jdbc import JdbcStore
 from ..sinks.tables import Namespace, TableStore, reopen_namespace
 from ..sources.catalog import catalog_selection_frame, resolve_catalog, specs_from_catalog
 from ..sources.scans import season_batches, snapshot
@@ -91,6 +92,30 @@ def run(
     return load(spark, specs(spark, source_dir), target or Namespace.fresh(spark), years, pick, exclude, run_ts)
 
 
+def run_to_database(
+    spark: SparkSession,
+    source_dir: str,
+    url: str,
+    years: tuple[int, int] = DEFAULT_YEARS,
+    pick: str = "all",
+    exclude: Iterable[str] = (),
+    run_ts: datetime | None = None,
+    driver: str | None = None,
+    schema: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> tuple[RunResult, JdbcStore]:
+    """Load the folder's catalog into a relational database over JDBC.
+
+    The same run as :func:`run`, with each table created, altered and
+    appended in the database at ``url``: one transaction per season,
+    inserts in batches of 1,000 rows.  Returns the run and the store, whose
+    ``read(table)`` reads a table back.
+    """
+    store = JdbcStore(spark, url, driver=driver, schema=schema, properties=properties)
+    result = load(spark, specs(spark, source_dir), None, years, pick, exclude, run_ts, store=store)
+    return result, store
+
+
 def _load_one(spark, source_dir, key, target=None, years=DEFAULT_YEARS, run_ts=None) -> DataFrame:
     result = run(spark, source_dir, target, years, pick=key, run_ts=run_ts)
     return TableStore(spark, result.namespace).read(result.loads[0].spec.table)

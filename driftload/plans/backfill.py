@@ -33,9 +33,8 @@ def append_season(
     if stage:
         store.append_evolving(table, store.stage(table, batch), season)
         return store.staged_rows[table]
-    before = store.read(table).count()
     store.append_evolving(table, batch, season)
-    return store.read(table).count() - before
+    return store.appended_rows[table]
 
 
 def backfill_seasons(

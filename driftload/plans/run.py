@@ -66,6 +66,7 @@ def load(
     exclude: Iterable[str] = (),
     run_ts: datetime | None = None,
     stage: bool = True,
+    store=None,
 ) -> RunResult:
     """Load the picked datasets in catalog order under one run stamp.
 
@@ -74,10 +75,18 @@ def load(
     exclusions fail before anything loads.  The first failing dataset stops
     the run with an error naming it (and its season); tables loaded before
     it stay committed.  Target and staging namespaces are created if absent.
+
+    ``store`` sends the run elsewhere, such as a
+    :class:`~driftload.sinks.jdbc.JdbcStore` for a relational database;
+    there each season is written once, straight from the source, with no
+    staging copy.
     """
     chosen = select_datasets(specs, pick, exclude)
-    namespace = namespace or Namespace()
-    store = TableStore(spark, namespace)
+    if store is None:
+        namespace = namespace or Namespace()
+        store = TableStore(spark, namespace)
+    else:
+        stage = stage and isinstance(store, TableStore)
     store.ensure_namespaces()
     stamp = run_timestamp(run_ts)
     loads = []

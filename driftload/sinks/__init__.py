@@ -1,5 +1,6 @@
 """Where batches go: catalog tables (seasonal, snapshot, staging) and JDBC databases."""
 
+from .jdbc import JdbcStore, embedded_derby_url
 from .tables import Namespace, TableStore, reopen_namespace, work_root
 
-__all__ = ["Namespace", "TableStore", "reopen_namespace", "work_root"]
+__all__ = ["JdbcStore", "Namespace", "TableStore", "embedded_derby_url", "reopen_namespace", "work_root"]

@@ -93,6 +93,7 @@ class TableStore:
         self.ns = namespace
         self._staged_this_run: dict[str, list[str]] = {}
         self.staged_rows: dict[str, int] = {}
+        self.appended_rows: dict[str, int] = {}
         self._partitions: dict[str, list[str]] = {}
 
     # -- namespaces ------------------------------------------------------
@@ -253,10 +254,11 @@ class TableStore:
         by season before writing, which matters when a season is large.
         """
         target = self.schema(table)
-        shaped = conform(batch, target, self.case_sensitive)
+        shaped, rows = _counted(conform(batch, target, self.case_sensitive))
         parts = self._partition_columns(table) if partition_value is not None else []
         if len(parts) != 1:
             shaped.write.insertInto(self.fq(table), overwrite=overwrite)
+            self.appended_rows[table] = rows()
             return
         data_cols = [f.name for f in target.fields if f.name != parts[0]]
         view = f"driftload_batch_{uuid.uuid4().hex[:8]}"
@@ -269,6 +271,7 @@ class TableStore:
             )
         finally:
             self.spark.catalog.dropTempView(view)
+        self.appended_rows[table] = rows()
 
     def append_evolving(self, table: str, batch: DataFrame, season: int | None = None) -> list[str]:
         """Validate, add new columns, then append by name.  Returns added columns.
