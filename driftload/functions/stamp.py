@@ -32,5 +32,7 @@ def with_load_stamp(df: DataFrame, run_ts: datetime, column: str = STAMP_COLUMN)
     in every job that reads these rows.  Names are compared case-folded,
     as Spark resolves them.
     """
-    keep = [F.col(f"`{c.replace('`', '``')}`") for c in df.columns if fold(c) != fold(column)]
-    return df.select(*keep, F.lit(run_timestamp(run_ts)).alias(column))
+    existing = [c for c in df.columns if fold(c) == fold(column)]
+    if existing:
+        df = df.drop(*existing)
+    return df.withColumn(column, F.lit(run_timestamp(run_ts)))

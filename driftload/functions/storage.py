@@ -15,20 +15,20 @@ def normalize_for_storage(df: DataFrame, downcast: bool = False) -> DataFrame:
     """NaN becomes NULL, untyped all-NULL columns become text, and with
     ``downcast`` every DOUBLE column is stored as FLOAT.
 
-    One ``select`` over the batch; nested values pass through untouched.
+    One projection over the batch that rewrites only the columns that need
+    it, in place; nested values pass through untouched.
     """
-    out = []
+    changed = {}
     for field in df.schema.fields:
-        c = _ref(field.name)
         dt = field.dataType
         if isinstance(dt, (T.FloatType, T.DoubleType)):
-            c = F.nanvl(c, F.lit(None).cast(dt))
+            c = F.nanvl(_ref(field.name), F.lit(None).cast(dt))
             if downcast and isinstance(dt, T.DoubleType):
                 c = c.cast(T.FloatType())
+            changed[field.name] = c
         elif isinstance(dt, T.NullType):
-            c = c.cast(T.StringType())
-        out.append(c.alias(field.name))
-    return df.select(*out)
+            changed[field.name] = _ref(field.name).cast(T.StringType())
+    return df.withColumns(changed) if changed else df
 
 
 def downcast_floats(df: DataFrame) -> DataFrame:

@@ -16,8 +16,12 @@ def season_batches(spark: SparkSession, spec: DatasetSpec, years: tuple[int, int
     season reads only the row groups, or partitions, that can hold it.
     """
     beg, end = years
+    if end <= beg:
+        return
+    # One read of the source (one file listing and schema) for the whole range.
+    df = spec.read(spark)
     for season in range(beg, end):
-        yield season, spec.read_season(spark, season)
+        yield season, df.where(spec.season_predicate(df, season, season + 1))
 
 
 def season_range(spark: SparkSession, spec: DatasetSpec, years: tuple[int, int]) -> DataFrame:
