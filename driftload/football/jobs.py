@@ -25,12 +25,13 @@ from ..operators.profile import approx_column_profile as _approx_profile
 from ..operators.profile import column_null_profile as _null_profile
 from ..operators.profile import season_row_counts
 from ..operators.versions import latest_load_rows as _latest_load_rows
+from ..plans.backfill import backfill_one_pass
 from ..plans.reconcile import reconcile
 from ..plans.run import RunResult, load
 from ..sinks.jdbc import JdbcStore
 from ..sinks.tables import Namespace, TableStore, reopen_namespace
 from ..sources.catalog import catalog_selection_frame, resolve_catalog, specs_from_catalog
-from ..sources.scans import season_batches, snapshot
+from ..sources.scans import season_batches, season_range, snapshot
 from ..sources.spec import DEFAULT_YEARS, DatasetSpec, variant_filter
 from ..streaming.append import publish_stream_table, source_stream, stream_append
 from ..streaming.latest import stream_latest
@@ -116,6 +117,23 @@ def run_to_database(
     return result, store
 
 
+def load_one_pass(spark, source_dir, key, target=None, years=DEFAULT_YEARS, run_ts=None) -> DataFrame:
+    """Load one seasonal catalog dataset's whole season range in one write.
+
+    The resulting table equals the season-by-season backfill's (same rows,
+    columns and types) without its per-season steps: one scan with the
+    range pushed down, one projection and one write partitioned by season.
+    Returns the table.
+    """
+    s = spec(spark, source_dir, key)
+    if not s.seasonal:
+        raise ValueError(f"dataset {key!r} is a snapshot")
+    store = TableStore(spark, target or Namespace.fresh(spark))
+    store.ensure_namespaces(staging=False)
+    backfill_one_pass(store, s.table, season_range(spark, s, years), run_ts, s.season_name, s.downcast, s.key)
+    return store.read(s.table)
+
+
 def _load_one(spark, source_dir, key, target=None, years=DEFAULT_YEARS, run_ts=None) -> DataFrame:
     result = run(spark, source_dir, target, years, pick=key, run_ts=run_ts)
     return TableStore(spark, result.namespace).read(result.loads[0].spec.table)
@@ -384,18 +402,18 @@ def reopen_loaded_tables(spark, source_dir, years=DEFAULT_YEARS, run_ts=None) ->
 
 def loaded_season_scan(spark, source_dir, target=None, seasons=(2010, 2013), run_ts=None) -> DataFrame:
     """Rows of seasons ``[beg, end)`` from the loaded ``pbp`` table; other season folders are never read."""
-    pbp = load_pbp(spark, source_dir, target, run_ts=run_ts)
+    pbp = load_one_pass(spark, source_dir, PLAYS, target, run_ts=run_ts)
     return pbp.where((F.col("season") >= seasons[0]) & (F.col("season") < seasons[1]))
 
 
 def column_null_profile(spark, source_dir, target=None, run_ts=None) -> DataFrame:
     """NULL counts per season and column of the loaded ``pbp`` table."""
-    return _null_profile(load_pbp(spark, source_dir, target, run_ts=run_ts))
+    return _null_profile(load_one_pass(spark, source_dir, PLAYS, target, run_ts=run_ts))
 
 
 def approx_column_profile(spark, source_dir, target=None, run_ts=None) -> DataFrame:
     """Estimated distinct values per season and column of the loaded ``pbp`` table."""
-    return _approx_profile(load_pbp(spark, source_dir, target, run_ts=run_ts))
+    return _approx_profile(load_one_pass(spark, source_dir, PLAYS, target, run_ts=run_ts))
 
 
 # -- streams -----------------------------------------------------------------

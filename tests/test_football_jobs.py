@@ -98,3 +98,14 @@ def test_null_profile_counts(spark, sf_small):
     assert got == want
     stamp = prof.where("column_name = '_date_loaded'").agg(F.sum("n_null")).collect()[0][0]
     assert stamp == 0
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_one_pass_load_equals_season_by_season(spark, request, folder):
+    source_dir = request.getfixturevalue(folder)
+    stamp = jobs.run_timestamp(None)
+    seasonal = jobs.load_pbp(spark, source_dir, run_ts=stamp)
+    one_pass = jobs.load_one_pass(spark, source_dir, jobs.PLAYS, run_ts=stamp)
+    assert one_pass.schema == seasonal.schema
+    assert one_pass.exceptAll(seasonal).count() == 0
+    assert seasonal.exceptAll(one_pass).count() == 0
