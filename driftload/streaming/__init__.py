@@ -1,11 +1,11 @@
 """Structured Streaming ingest: stamped appends and latest-version maintenance."""
 
 from .append import checkpoint_path, publish_stream_table, source_stream, stream_append
-from .latest import latest_per_key_stream, stream_latest
+from .latest import merge_latest, stream_latest
 
 __all__ = [
     "checkpoint_path",
-    "latest_per_key_stream",
+    "merge_latest",
     "publish_stream_table",
     "source_stream",
     "stream_append",

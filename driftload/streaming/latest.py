@@ -1,12 +1,13 @@
 """Maintain the latest version of every key from a stream of rows.
 
-A streaming aggregation keeps, per key, the row with the greatest version
-column in Spark's state store (in the checkpoint, so it survives a
-restart).  There is no watermark: a correction arriving any time later
-still replaces its key, and no row is dropped as late.  Each micro-batch
-emits only the keys it changed (update mode), and ``foreachBatch`` merges
-them into a season-partitioned table, rewriting only the seasons touched.
-The merge is idempotent, so a replayed micro-batch leaves the same table.
+The target table itself is the state.  Each micro-batch is first reduced to
+its latest row per key (an aggregate that combines map-side), then merged
+into the season-partitioned table with a keyed upsert that rewrites only
+the seasons the micro-batch touches.  No streaming state store is kept, so
+nothing grows with the number of keys beyond the table, and there is no
+watermark: a correction arriving any time later still replaces its key,
+and no row is dropped as late.  The merge keeps the later version and is
+idempotent, so a micro-batch replayed after a failure leaves the same table.
 """
 
 from __future__ import annotations
@@ -14,22 +15,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.names import quote
+from ..operators.latest import latest_by_key
 from ..plans.upsert import upsert_by_key
 from ..sinks.tables import TableStore
 from .append import checkpoint_path
 
 
-def latest_per_key_stream(stream: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """Streaming aggregate: the latest row per key, as a struct column ``__latest``."""
-    rest = [c for c in stream.columns if c not in keys]
-    packed = F.struct(*[F.col(quote(c)) for c in rest])
-    return stream.groupBy(*[F.col(quote(k)) for k in keys]).agg(
-        F.max_by(packed, F.col(quote(order_by))).alias("__latest")
-    )
+def merge_latest(
+    batch: DataFrame,
+    store: TableStore,
+    table: str,
+    keys: Sequence[str],
+    order_by: str,
+    season_col: str = "season",
+) -> list[int]:
+    """Merge one batch of row versions into ``table``; returns the seasons rewritten."""
+    return upsert_by_key(store, table, latest_by_key(batch, keys, order_by), keys, order_by, season_col)
 
 
 def stream_latest(
@@ -44,19 +47,12 @@ def stream_latest(
 ) -> StreamingQuery:
     """Start a stream that keeps ``table`` at the latest version of each key."""
     store.ensure_namespaces()
-    columns = stream.columns
-    latest = latest_per_key_stream(stream, keys, order_by)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            *[F.col(quote(c)) if c in keys else F.col("__latest." + quote(c)).alias(c) for c in columns]
-        )
-        upsert_by_key(store, table, rows, keys, order_by, season_col)
-
-    writer = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint or checkpoint_path(store, table, "latest"))
+        merge_latest(batch, store, table, keys, order_by, season_col)
+
+    writer = stream.writeStream.foreachBatch(merge).option(
+        "checkpointLocation", checkpoint or checkpoint_path(store, table, "latest")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
