@@ -30,9 +30,12 @@ def upsert_by_key(
 
     A batch row replaces the stored row of its key when its ``order_by`` is
     later; otherwise nothing changes, so re-applying a batch is harmless.
-    Only the seasons the batch touches are read and rewritten: they are
-    merged, staged (so the job never reads the folders it replaces) and
-    written back with dynamic partition overwrite.  A key is assumed to stay
+    The batch is staged first (as ``<table>__batch``), so it is computed once.  Only the seasons
+    it touches are read and rewritten: they are merged, staged (so the job
+    never reads the folders it replaces) and written back with dynamic
+    partition overwrite.  Target rows of keys the batch does not touch
+    skip the merge's shuffle when the batch's keys are few enough to
+    broadcast.  A key is assumed to stay
     in one season across its versions.  Returns the seasons rewritten.
     """
     if not store.exists(table):
@@ -41,11 +44,14 @@ def upsert_by_key(
     store.validate(table, batch.schema)
     store.add_columns(table, batch.schema)
     target_schema = store.schema(table)
-    seasons = touched_seasons(batch, season_col)
+    # Stage the batch once, beside the merged rows' staging table: its
+    # seasons, its keys and the merge all read these files.
+    staged_batch = store.stage(f"{table}__batch", conform(batch, target_schema, store.case_sensitive))
+    seasons = touched_seasons(staged_batch, season_col)
     if not seasons:
         return []
     current = store.read(table).where(F.col(quote(season_col)).isin(seasons))
-    merged = upsert_latest(current, conform(batch, target_schema, store.case_sensitive), keys, order_by)
+    merged = upsert_latest(current, conform(staged_batch, target_schema, store.case_sensitive), keys, order_by)
     staged = store.stage(table, merged)
     store.insert_by_name(table, staged, overwrite=True)
     return seasons

@@ -310,7 +310,7 @@ class TableStore:
     # -- staging ---------------------------------------------------------
 
     def stage(self, table: str, batch: DataFrame) -> DataFrame:
-        """Write the batch as ``<namespace>_staging.<table>`` and return it read back.
+        """Write the batch as ``<namespace>_staging.<table>`` and return its files read back.
 
         The staging table keeps only the last staged batch.  Staging also
         cuts the batch's lineage: the append reads finished files.
@@ -330,7 +330,9 @@ class TableStore:
             _remove_own_folder(self.spark, old)
         earlier[:] = [path]
         self.staged_rows[table] = rows()
-        return self.read(table, staging=True)
+        # The version folder itself, so a later stage of the same table may
+        # read this batch while it replaces the staging table.
+        return self.spark.read.parquet(path)
 
     # -- snapshots -------------------------------------------------------
 
