@@ -207,3 +207,11 @@ def test_property_columns_union_and_rows_sum(spark, subsets, rnd):
 
 def test_schema_error_is_a_value_error():
     assert issubclass(SchemaError, ValueError)
+
+
+def test_one_pass_into_existing_table_counts_appended_rows(spark):
+    store = store_for(spark)
+    batches = drift_batches(spark)
+    assert backfill_seasons(store, "stats", batches[:1], S1) == {2001: 2}
+    assert backfill_one_pass(store, "stats", batches[1:], S2) == 4
+    assert rows(store.read("stats")) == EXPECTED_DRIFT
