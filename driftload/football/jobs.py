@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.names import quote
 from ..functions.stamp import run_timestamp, with_load_stamp
 from ..functions.storage import downcast_floats as _downcast
 from ..operators.latest import dedupe_exact, latest_by_key
@@ -28,7 +29,7 @@ from ..operators.versions import latest_load_rows as _latest_load_rows
 from ..plans.backfill import backfill_one_pass
 from ..plans.reconcile import reconcile
 from ..plans.run import RunResult, load
-from ..sinks.jdbc import JdbcStore
+from ..sinks.jdbc import JdbcStore, embedded_derby_url
 from ..sinks.tables import Namespace, TableStore, reopen_namespace
 from ..sources.catalog import catalog_selection_frame, resolve_catalog, specs_from_catalog
 from ..sources.scans import season_batches, season_range, snapshot
@@ -117,6 +118,33 @@ def run_to_database(
     return result, store
 
 
+def load_catalog_to_jdbc(
+    spark: SparkSession,
+    source_dir: str,
+    url: str | None = None,
+    years: tuple[int, int] = (2010, 2013),
+    run_ts: datetime | None = None,
+) -> DataFrame:
+    """Load the whole catalog into a database over JDBC and read back what landed.
+
+    ``url`` defaults to a new embedded database in this JVM.  Output: one
+    row per loaded table and season (season NULL for snapshot tables) with
+    ``n_rows`` and ``n_stamps``, the number of distinct load stamps, read
+    back from the database.  Seasons without rows do not appear.
+    """
+    result, db = run_to_database(spark, source_dir, url or embedded_derby_url(spark), years, run_ts=run_ts)
+    parts = []
+    for l in result.loads:
+        table = db.read(l.spec.table)
+        season = F.col(quote(l.spec.season_name)).cast("int") if l.spec.seasonal else F.lit(None).cast("int")
+        parts.append(
+            table.groupBy(season.alias("season")).agg(
+                F.count(F.lit(1)).alias("n_rows"), F.countDistinct("_date_loaded").alias("n_stamps")
+            ).select(F.lit(l.spec.table).alias("table_name"), "season", "n_rows", "n_stamps")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def load_one_pass(spark, source_dir, key, target=None, years=DEFAULT_YEARS, run_ts=None) -> DataFrame:
     """Load one seasonal catalog dataset's whole season range in one write.
 

@@ -24,6 +24,7 @@ CHECKED = {
 SLOW = {
     "load_reconciliation": sql.LOAD_RECONCILIATION,
     "reopen_loaded_tables": sql.REOPEN_LOADED_TABLES,
+    "load_catalog_to_jdbc": sql.LOAD_CATALOG_TO_JDBC,
 }
 
 
