@@ -34,6 +34,10 @@ MANIFEST = "first_key long, last_key long, path string, width int, n_documents l
 _WORD = re.compile(r"([^\W\d_]+)([.,;:!?]*)")
 _MAX_LEVELS = 200
 
+#: The characters that byte-level vocabularies write bytes with: printable Latin-1 as it is, the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
     """A 64-bit hash of each key; another for each seed."""
@@ -120,6 +124,11 @@ class ShardIndex:
         return first, end
 
 
+def _is_plain(part: str) -> bool:
+    """Only letters below U+0130, whose lower case is one letter at any place."""
+    return part.isalpha() and max(part) < "\u0130"
+
+
 class WordEncoder:
     """Encodes whole texts with a tokenizer that drops white space and never joins words across it.
 
@@ -136,8 +145,9 @@ class WordEncoder:
         self._of_word = Memo(self._by_parts)
 
     def _encode(self, part: str) -> bytes:
-        if part.isascii() and part.isalpha() and part.islower():
-            ids = [token.id for token in self._tokenizer.model.tokenize(part)]
+        if _is_plain(part):
+            # Nothing is left to normalise or split, so the model alone gives the same ids at less cost.
+            ids = [token.id for token in self._tokenizer.model.tokenize(part.lower().encode().decode("latin-1").translate(_CHARACTERS))]
         else:
             ids = self._tokenizer.encode(part, add_special_tokens=False).ids
         return np.array(ids, f"<u{self.width}").tobytes()
@@ -147,7 +157,7 @@ class WordEncoder:
         if not (parts := _WORD.fullmatch(word)):
             return self._encode(word)
         letters, marks = parts.groups()
-        ids = self._of_part[letters.lower() if letters.isascii() else letters]
+        ids = self._of_part[letters.lower() if _is_plain(letters) else letters]
         return ids + self._of_part[marks] if marks else ids
 
     def __call__(self, text: str) -> bytes:
