@@ -63,7 +63,7 @@ def _record(row: dict, date: str) -> bytes:
     """One WARC record as a gzip member.  A revisit has the response's headers but no payload."""
     revisit = row["original"] is not None and row["original"] != row["page_id"]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['size']}\r\n\r\n".encode()
-    block = http if revisit else http + row["payload"]
+    block = http if revisit else http + zlib.decompress(row["payload"])
     head = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": f"<urn:page:{'' if row['page_id'] is None else row['page_id']}>",
@@ -104,7 +104,9 @@ def write_archive(
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"key": url_key(F.col("url")), "size": F.octet_length("payload"), "digest": F.sha1("payload")})
-    rows = with_originals(rows).withColumn(
+    # Payloads move twice, to their copies and to their shard, so they travel compressed.
+    compressed = F.arrow_udf(lambda payloads: pa.array([zlib.compress(p.as_py()) for p in payloads], pa.binary()), "binary")
+    rows = with_originals(rows.withColumn("payload", compressed("payload"))).withColumn(
         "payload", F.when(F.col("original").isNull() | F.col("page_id").eqNullSafe(F.col("original")), F.col("payload"))
     )
     rows = rows.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
