@@ -110,17 +110,17 @@ SELECT season, count(*) AS n_rows FROM games WHERE season >= 1999 AND season < 2
 
 LOAD_CATALOG_TO_JDBC = """
 SELECT *, CAST(1 AS BIGINT) AS n_stamps FROM (
-SELECT 'pbp' AS table_name, season, count(*) AS n_rows FROM plays WHERE season >= 2010 AND season < 2013 GROUP BY season
-UNION ALL SELECT 'weekly', season, count(*) FROM player_weeks WHERE season >= 2010 AND season < 2013 GROUP BY season
-UNION ALL SELECT 'seasonal', season, count(*) FROM player_weeks WHERE season >= 2010 AND season < 2013 GROUP BY season
+SELECT 'pbp' AS table_name, season, count(*) AS n_rows FROM plays WHERE season >= 1999 AND season < 2025 GROUP BY season
+UNION ALL SELECT 'weekly', season, count(*) FROM player_weeks WHERE season >= 1999 AND season < 2025 GROUP BY season
+UNION ALL SELECT 'seasonal', season, count(*) FROM player_weeks WHERE season >= 1999 AND season < 2025 GROUP BY season
 UNION ALL SELECT 'seasonal_rosters', season, count(*) FROM rosters
-  WHERE frequency = 'season' AND season >= 2010 AND season < 2013 GROUP BY season
+  WHERE frequency = 'season' AND season >= 1999 AND season < 2025 GROUP BY season
 UNION ALL SELECT 'weekly_rosters', season, count(*) FROM rosters
-  WHERE frequency = 'weekly' AND season >= 2010 AND season < 2013 GROUP BY season
-UNION ALL SELECT 'schedules', season, count(*) FROM games WHERE season >= 2010 AND season < 2013 GROUP BY season
-UNION ALL SELECT 'depth_charts', season, count(*) FROM depth_charts WHERE season >= 2010 AND season < 2013 GROUP BY season
-UNION ALL SELECT 'injuries', season, count(*) FROM injuries WHERE season >= 2010 AND season < 2013 GROUP BY season
-UNION ALL SELECT 'snap_counts', season, count(*) FROM snap_counts WHERE season >= 2010 AND season < 2013 GROUP BY season
+  WHERE frequency = 'weekly' AND season >= 1999 AND season < 2025 GROUP BY season
+UNION ALL SELECT 'schedules', season, count(*) FROM games WHERE season >= 1999 AND season < 2025 GROUP BY season
+UNION ALL SELECT 'depth_charts', season, count(*) FROM depth_charts WHERE season >= 1999 AND season < 2025 GROUP BY season
+UNION ALL SELECT 'injuries', season, count(*) FROM injuries WHERE season >= 1999 AND season < 2025 GROUP BY season
+UNION ALL SELECT 'snap_counts', season, count(*) FROM snap_counts WHERE season >= 1999 AND season < 2025 GROUP BY season
 UNION ALL SELECT 'teams', CAST(NULL AS INTEGER), count(*) FROM teams
 UNION ALL SELECT 'player_ids', CAST(NULL AS INTEGER), count(*) FROM players
 UNION ALL SELECT 'draft_picks', CAST(NULL AS INTEGER), count(*) FROM draft_picks

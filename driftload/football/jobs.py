@@ -109,8 +109,7 @@ def run_to_database(
     """Load the folder's catalog into a relational database over JDBC.
 
     The same run as :func:`run`, with each table created, altered and
-    appended in the database at ``url``: one transaction per season,
-    inserts in batches of 1,000 rows.  Returns the run and the store, whose
+    appended in the database at ``url``, one transaction per season.  Returns the run and the store, whose
     ``read(table)`` reads a table back.
     """
     store = JdbcStore(spark, url, driver=driver, schema=schema, properties=properties)
@@ -122,7 +121,7 @@ def load_catalog_to_jdbc(
     spark: SparkSession,
     source_dir: str,
     url: str | None = None,
-    years: tuple[int, int] = (2010, 2013),
+    years: tuple[int, int] = DEFAULT_YEARS,
     run_ts: datetime | None = None,
 ) -> DataFrame:
     """Load the whole catalog into a database over JDBC and read back what landed.

@@ -11,12 +11,14 @@ def _ref(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def normalize_for_storage(df: DataFrame, downcast: bool = False) -> DataFrame:
+def normalize_for_storage(df: DataFrame, downcast: bool = False, untyped_as_text: bool = True) -> DataFrame:
     """NaN becomes NULL, untyped all-NULL columns become text, and with
     ``downcast`` every DOUBLE column is stored as FLOAT.
 
     One projection over the batch that rewrites only the columns that need
-    it, in place; nested values pass through untouched.
+    it, in place; nested values pass through untouched.  A batch for an
+    existing table keeps its untyped columns (``untyped_as_text=False``), so
+    that they take the table's types.
     """
     changed = {}
     for field in df.schema.fields:
@@ -26,7 +28,7 @@ def normalize_for_storage(df: DataFrame, downcast: bool = False) -> DataFrame:
             if downcast and isinstance(dt, T.DoubleType):
                 c = c.cast(T.FloatType())
             changed[field.name] = c
-        elif isinstance(dt, T.NullType):
+        elif isinstance(dt, T.NullType) and untyped_as_text:
             changed[field.name] = _ref(field.name).cast(T.StringType())
     return df.withColumns(changed) if changed else df
 

@@ -52,9 +52,14 @@ def _is_numeric(dt: T.DataType) -> bool:
     return _is_integral(dt) or _is_fractional(dt)
 
 
+def same_type(a: T.DataType, b: T.DataType) -> bool:
+    """Whether two types are equal apart from which nested values may be NULL."""
+    return a == b or a.simpleString() == b.simpleString()
+
+
 def conversion_verdict(batch: T.DataType, target: T.DataType) -> str:
     """Name how a value of type ``batch`` is stored in a column of type ``target``."""
-    if batch == target:
+    if same_type(batch, target):
         return "same"
     if isinstance(batch, T.NullType):
         return "null"

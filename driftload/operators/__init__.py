@@ -1,7 +1,6 @@
 """Table operators: schema comparison, conforming, unions, row versions and profiles."""
 
 from .conform import append_by_name, conform, union_schema
-from .joins import join_small
 from .latest import dedupe_exact, latest_by_key, upsert_latest
 from .profile import approx_column_profile, column_null_profile, season_load_profile, season_row_counts
 from .schema import (
@@ -41,7 +40,6 @@ __all__ = [
     "dedupe_exact",
     "fold_schemas",
     "folded_struct",
-    "join_small",
     "latest_by_key",
     "schema_diff",
     "season_load_profile",

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import quote
-from .joins import BROADCAST_MAX_ROWS
 
 
 def dedupe_exact(df: DataFrame) -> DataFrame:
@@ -46,39 +45,14 @@ def latest_by_key(
     return grouped.select(*out)
 
 
-def upsert_latest(
-    target: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    order_by: str,
-    max_broadcast_keys: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Merge ``batch`` into ``target`` by key: a batch row replaces the target
-    row of its key only when its ``order_by`` is later.
+def upsert_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    """Merge ``batch`` into ``target`` by key: one row per key from both, the latest ``order_by``.
 
-    Both sides must have the same columns, and the target holds each key
-    once (as an upsert leaves it).  Ties keep the target row, so a
-    re-applied batch changes nothing.
-
-    The batch's keys are counted first.  When there are at most
-    ``max_broadcast_keys`` of them (the usual case: corrections are few
-    next to the table), they are broadcast, target rows of other keys pass
-    through with no shuffle, and only the touched keys' rows are merged.
-    Beyond the bound every row goes through one keyed aggregate.
+    Both sides must have the same columns.  Keys compare as in
+    :func:`latest_by_key`: NULL equals NULL, and a key that either side
+    repeats is left once.  Ties keep the target row, so a re-applied batch
+    changes nothing.  One keyed aggregate at every size.
     """
-    key_cols = [F.col(quote(k)) for k in keys]
-    touched_keys = batch.select(*key_cols).distinct()
-    if touched_keys.count() > max_broadcast_keys:
-        return _merge_versions(target, batch, keys, order_by)
-    small = F.broadcast(touched_keys)
-    untouched = target.join(small, on=list(keys), how="left_anti")
-    touched = target.join(small, on=list(keys), how="left_semi")
-    merged = _merge_versions(touched, batch, keys, order_by)
-    return untouched.select(*[F.col(quote(c)) for c in target.columns]).unionByName(merged)
-
-
-def _merge_versions(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """One row per key from both sides: the latest ``order_by``, the target row on ties."""
     rank = "__from_batch"
     both = target.select("*", F.lit(0).alias(rank)).unionByName(batch.select("*", F.lit(1).alias(rank)))
     # Order by (order_by, rank desc): on equal timestamps the target row (rank 0) wins.

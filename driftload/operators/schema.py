@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import types as T
 
 from ..functions.names import fold
-from ..functions.types import conversion_verdict, sql_type_name
+from ..functions.types import conversion_verdict, same_type, sql_type_name
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ def type_drift(batch: T.StructType, target: T.StructType, case_sensitive: bool =
     out = []
     for f in batch.fields:
         t = known.get(_key(f.name, case_sensitive))
-        if t is None or t.dataType == f.dataType:
+        if t is None or same_type(t.dataType, f.dataType):
             continue
         out.append(TypeDrift(f.name, f.dataType, t.dataType, conversion_verdict(f.dataType, t.dataType)))
     return out

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.names import quote
 from ..functions.stamp import STAMP_COLUMN
-from .joins import join_small
 
 
 def latest_load_rows(table: DataFrame, season_col: str = "season", stamp_col: str = STAMP_COLUMN) -> DataFrame:
@@ -20,4 +19,4 @@ def latest_load_rows(table: DataFrame, season_col: str = "season", stamp_col: st
         F.max(F.col(quote(stamp_col))).alias("__stamp")
     )
     keyed = table.withColumn("__season", F.col(quote(season_col))).withColumn("__stamp", F.col(quote(stamp_col)))
-    return join_small(keyed, latest, ["__season", "__stamp"], "left_semi").drop("__season", "__stamp")
+    return keyed.join(latest, ["__season", "__stamp"], "left_semi").drop("__season", "__stamp")

@@ -27,11 +27,16 @@ def append_season(
 
     With ``stage`` the batch is written to the staging table first and
     appended from there, so the source is read once and the append reads
-    finished files.  ``season`` says the batch holds only that season, so
+    finished files; an empty one only adds its columns.  ``season`` says the batch holds only that season, so
     it is written as a static partition.  Returns rows appended.
     """
     if stage:
-        store.append_evolving(table, store.stage(table, batch), season)
+        store.validate(table, batch.schema)
+        staged = store.stage(table, batch)
+        if store.staged_rows[table]:
+            store.append_evolving(table, staged, season)
+        else:
+            store.add_columns(table, batch.schema)
         return store.staged_rows[table]
     store.append_evolving(table, batch, season)
     return store.appended_rows[table]

@@ -13,8 +13,11 @@ from .errors import LoadError
 
 
 def prepare_batch(df: DataFrame, run_ts: datetime, downcast: bool = False) -> DataFrame:
-    """Storage normalisation followed by the run's stamp, in one projection."""
-    return with_load_stamp(normalize_for_storage(df, downcast=downcast), run_ts)
+    """Storage normalisation followed by the run's stamp, in one projection.
+
+    Untyped columns stay untyped: the table they meet decides their type.
+    """
+    return with_load_stamp(normalize_for_storage(df, downcast, untyped_as_text=False), run_ts)
 
 
 def full_refresh(

@@ -74,7 +74,9 @@ def load(
     snapshots are fully refreshed whatever the years.  Unknown picks or
     exclusions fail before anything loads.  The first failing dataset stops
     the run with an error naming it (and its season); tables loaded before
-    it stay committed.  Target and staging namespaces are created if absent.
+    it stay committed.  Target and staging namespaces are created if absent,
+    and tables that an earlier session left in their storage are found again,
+    so a later run appends to them.
 
     ``store`` sends the run elsewhere, such as a
     :class:`~driftload.sinks.jdbc.JdbcStore` for a relational database;
@@ -88,6 +90,8 @@ def load(
     else:
         stage = stage and isinstance(store, TableStore)
     store.ensure_namespaces()
+    if isinstance(store, TableStore):
+        store.reopen()
     stamp = run_timestamp(run_ts)
     loads = []
     for spec in chosen:

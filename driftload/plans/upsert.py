@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from ..functions.names import quote
 from ..operators.conform import conform
-from ..operators.latest import upsert_latest
+from ..operators.latest import latest_by_key, upsert_latest
 from ..sinks.tables import TableStore
 
 
-def touched_seasons(batch: DataFrame, season_col: str) -> list[int]:
-    """Distinct seasons of a batch (a handful of values, never rows)."""
-    return sorted(r[0] for r in batch.select(F.col(quote(season_col))).distinct().collect() if r[0] is not None)
+def touched_seasons(batch: DataFrame, season_col: str) -> list[int | None]:
+    """Distinct seasons of a batch (a handful of values, never rows); None, if present, comes last."""
+    seasons = [r[0] for r in batch.select(F.col(quote(season_col))).distinct().collect()]
+    return sorted(seasons, key=lambda s: (s is None, s or 0))
 
 
 def upsert_by_key(
@@ -25,7 +26,7 @@ def upsert_by_key(
     keys: Sequence[str],
     order_by: str,
     season_col: str = "season",
-) -> list[int]:
+) -> list[int | None]:
     """Merge ``batch`` into ``table`` so each key keeps its latest version.
 
     A batch row replaces the stored row of its key when its ``order_by`` is
@@ -33,13 +34,13 @@ def upsert_by_key(
     The batch is staged first (as ``<table>__batch``), so it is computed once.  Only the seasons
     it touches are read and rewritten: they are merged, staged (so the job
     never reads the folders it replaces) and written back with dynamic
-    partition overwrite.  Target rows of keys the batch does not touch
-    skip the merge's shuffle when the batch's keys are few enough to
-    broadcast.  A key is assumed to stay
-    in one season across its versions.  Returns the seasons rewritten.
+    partition overwrite.  Rows without a season are merged like a season of
+    their own.  A key is assumed to stay in one season across its versions.
+    A table that is absent is created from the batch's latest versions.
+    Returns the seasons rewritten.
     """
     if not store.exists(table):
-        store.create_seasonal(table, batch, season_col)
+        store.create_seasonal(table, latest_by_key(batch, keys, order_by), season_col)
         return touched_seasons(store.read(table), season_col)
     store.validate(table, batch.schema)
     store.add_columns(table, batch.schema)
@@ -50,7 +51,9 @@ def upsert_by_key(
     seasons = touched_seasons(staged_batch, season_col)
     if not seasons:
         return []
-    current = store.read(table).where(F.col(quote(season_col)).isin(seasons))
+    season = F.col(quote(season_col))
+    touched = season.isin([s for s in seasons if s is not None])
+    current = store.read(table).where(touched | season.isNull() if None in seasons else touched)
     merged = upsert_latest(current, conform(staged_batch, target_schema, store.case_sensitive), keys, order_by)
     staged = store.stage(table, merged)
     store.insert_by_name(table, staged, overwrite=True)

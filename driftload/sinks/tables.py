@@ -29,6 +29,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,7 @@ from pyspark.sql import types as T
 from ..functions.names import fold, qualified, quote
 from ..operators.conform import conform
 from ..operators.schema import (
+    SchemaError,
     check_case_collisions,
     check_type_drift,
     schema_diff,
@@ -109,6 +111,10 @@ class TableStore:
             else:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(db)}")
 
+    def reopen(self) -> list[str]:
+        """Register the tables that earlier sessions left in this namespace's storage."""
+        return reopen_namespace(self.spark, self.ns.name, self.database_path(self.ns.name))
+
     def database_path(self, db: str) -> str:
         if db not in self.ns._paths:
             rows = self.spark.sql(f"DESCRIBE DATABASE {quote(db)}").collect()
@@ -290,10 +296,14 @@ class TableStore:
         """Replace one season's stored rows with ``batch``; other seasons are untouched.
 
         The batch is staged first, so it never reads the folder being replaced.
+        A batch that holds rows of another season, or of none, is rejected.
         """
         self.validate(table, batch.schema)
-        self.add_columns(table, batch.schema)
         staged = self.stage(table, batch)
+        for name in staged.columns:
+            if fold(name) == fold(season_col) and not staged.where(~F.col(quote(name)).eqNullSafe(F.lit(season))).isEmpty():
+                raise SchemaError(f"batch for season {season} of {table} holds rows of other seasons")
+        self.add_columns(table, batch.schema)
         target = self.schema(table)
         data_cols = [f for f in target.fields if fold(f.name) != fold(season_col)]
         shaped = conform(staged, T.StructType(data_cols), self.case_sensitive)
@@ -317,6 +327,7 @@ class TableStore:
         """
         check_case_collisions(batch.schema)
         path = f"{self.table_path(table, staging=True)}/{_version_name()}"
+        untyped = {f.name: F.lit(None) for f in batch.schema.fields if isinstance(f.dataType, T.NullType)}
         batch, rows = _counted(_storable(batch))
         (
             batch
@@ -332,7 +343,8 @@ class TableStore:
         self.staged_rows[table] = rows()
         # The version folder itself, so a later stage of the same table may
         # read this batch while it replaces the staging table.
-        return self.spark.read.parquet(path)
+        staged = self.spark.read.parquet(path)
+        return staged.withColumns(untyped) if untyped else staged
 
     # -- snapshots -------------------------------------------------------
 
@@ -417,9 +429,10 @@ def reopen_namespace(spark: SparkSession, name: str, storage: str) -> list[str]:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} LOCATION '{storage}'")
     try:
         metas = spark.read.text(f"{storage}/*/_meta/*")
-    except Exception:
-        # No metadata record yet: nothing to reopen.
-        return []
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # no metadata record yet
     path = F.col("_metadata.file_path")
     parts = F.split(path, "/")
     records = (

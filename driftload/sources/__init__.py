@@ -3,7 +3,6 @@
 from .catalog import (
     SelectionError,
     catalog_selection_frame,
-    read_catalog,
     resolve_catalog,
     select_datasets,
     specs_from_catalog,
@@ -19,7 +18,6 @@ __all__ = [
     "DatasetSpec",
     "SelectionError",
     "catalog_selection_frame",
-    "read_catalog",
     "read_function_source",
     "resolve_catalog",
     "season_batches",

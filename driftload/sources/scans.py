@@ -13,11 +13,17 @@ def season_batches(spark: SparkSession, spec: DatasetSpec, years: tuple[int, int
     """Each season of the half-open range ``[beg, end)`` as its own batch.
 
     The season predicate reaches the file scan (``PushedFilters``), so a
-    season reads only the row groups, or partitions, that can hold it.
+    season reads only the row groups, or partitions, that can hold it.  A
+    dataset delivered season by season is read one delivery at a time, so
+    each batch has the columns and types of its own delivery.
     """
     beg, end = years
     if end <= beg:
         return
+    if spec.by_season:
+        for season in range(beg, end):
+            yield season, spec.read_delivery(spark, season)
+        return
     # One read of the source (one file listing and schema) for the whole range.
     df = spec.read(spark)
     for season in range(beg, end):

@@ -8,7 +8,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.names import quote
 
@@ -34,7 +33,10 @@ class DatasetSpec:
 
     The rows come from ``path`` read with ``format`` and ``options``, from a
     catalog table when ``format`` is ``"table"``, or from ``reader``, a
-    callable taking the session.
+    callable taking the session.  A source that delivers each season apart
+    names them by ``season_path``, a path with ``{season}`` in it, or by
+    ``season_reader``, a callable taking the session and a season; each
+    season is then read on its own, with its own columns and types.
     """
 
     key: str
@@ -50,6 +52,8 @@ class DatasetSpec:
     downcast: bool = False
     order: int = 0
     reader: Callable[[SparkSession], DataFrame] | None = None
+    season_path: str | None = None
+    season_reader: Callable[[SparkSession, int], DataFrame] | None = None
 
     @property
     def mode(self) -> str:
@@ -59,8 +63,23 @@ class DatasetSpec:
     def season_name(self) -> str:
         return self.season_column or "season"
 
+    @property
+    def by_season(self) -> bool:
+        """Whether each season is a delivery of its own."""
+        return self.season_path is not None or self.season_reader is not None
+
     # -- reading ---------------------------------------------------------
 
+    def read_delivery(self, spark: SparkSession, season: int) -> DataFrame:
+        """One season's delivery, narrowed to this dataset's variant and to rows of that season."""
+        if self.season_reader is not None:
+            df = self.season_reader(spark, season)
+        else:
+            path = self.season_path.format(season=season)
+            df = spark.read.format(self.format).options(**dict(self.options)).load(path)
+        df = self._with_season(variant_filter(df, self.filters))
+        return df.where(self.season_predicate(df, season, season + 1))
+
     def read_raw(self, spark: SparkSession) -> DataFrame:
         """The source as it is, with no predicate."""
         if self.reader is not None:
@@ -74,7 +93,9 @@ class DatasetSpec:
     def read(self, spark: SparkSession) -> DataFrame:
         """The source narrowed to this dataset's variant; with a derived
         season, the season column is added."""
-        df = variant_filter(self.read_raw(spark), self.filters)
+        return self._with_season(variant_filter(self.read_raw(spark), self.filters))
+
+    def _with_season(self, df: DataFrame) -> DataFrame:
         if self.season_from is not None:
             df = df.withColumn(self.season_name, F.year(F.col(quote(self.season_from))).cast("int"))
         return df
@@ -116,7 +137,3 @@ def variant_filter(df: DataFrame, filters: Mapping[str, Any]) -> DataFrame:
         else:
             df = df.where(c == F.lit(value))
     return df
-
-
-def schema_of(spec: DatasetSpec, spark: SparkSession) -> T.StructType:
-    return spec.read(spark).schema

@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-import pytest
-
 from driftload import Namespace, TableStore
 from driftload.operators import upsert_latest
 from driftload.plans.upsert import upsert_by_key
@@ -48,10 +46,9 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("max_keys", [0, 1000])
-def test_upsert_latest_both_plans(spark, max_keys):
+def test_upsert_latest_keeps_the_latest_version(spark):
     target, batch = frames(spark)
-    out = upsert_latest(target, batch, ("game_id", "play_id"), "updated_at", max_broadcast_keys=max_keys)
+    out = upsert_latest(target, batch, ("game_id", "play_id"), "updated_at")
     assert out.columns == target.columns
     assert {(r.game_id, r.play_id, r.yards, r.note) for r in out.collect()} == EXPECTED
 
@@ -76,3 +73,21 @@ def test_upsert_by_key_rewrites_only_touched_seasons(spark):
     rows = store.read("plays").collect()
     assert {(r.game_id, r.play_id, r.yards, r.note) for r in rows} == EXPECTED
     assert len(rows) == len(EXPECTED)
+
+
+def test_null_and_repeated_keys_and_missing_seasons(spark):
+    store = TableStore(spark, Namespace.fresh(spark))
+    store.ensure_namespaces()
+    keys = ("game_id", "play_id")
+    first = spark.createDataFrame(
+        [(1, 1, 2001, 1, "old", t(1)), (1, 1, 2001, 2, "new", t(2)), (None, 1, None, 3, "no game", t(1)), (9, 9, None, 4, "no season", t(1))],
+        SCHEMA,
+    )
+    assert upsert_by_key(store, "plays", first, keys, "updated_at") == [2001, None]
+    assert {r.note for r in store.read("plays").collect()} == {"new", "no game", "no season"}
+    second = spark.createDataFrame([(None, 1, None, 5, "no game, later", t(3))], SCHEMA)
+    assert upsert_by_key(store, "plays", second, keys, "updated_at") == [None]
+    assert sorted(r.note for r in store.read("plays").collect()) == ["new", "no game, later", "no season"]
+
+    repeated = spark.createDataFrame([(1, 1, 2001, 1, "a", t(1)), (1, 1, 2001, 1, "b", t(2))], SCHEMA)
+    assert [r.note for r in upsert_latest(repeated, second.limit(0), keys, "updated_at").collect()] == ["b"]
