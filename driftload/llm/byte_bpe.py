@@ -84,8 +84,8 @@ class Codec:
 
     def learn(self, texts: list[str]) -> None:
         """Encode the pre-tokens that these texts have for the first time in one call, which is faster than one by one."""
-        words = {word for text in texts for word in text.split(" ")} - self._of_word.keys()
-        new = list(set(self._pretokens(" " + " ".join(words))) - self._of_pretoken.keys())
+        words = {word for text in texts for word in text.split(" ")} - self._of_word.keys() - self._of_word.older.keys()
+        new = list(set(self._pretokens(" " + " ".join(words))) - self._of_pretoken.keys() - self._of_pretoken.older.keys())
         ids = self._encode([_as_characters(token.encode()) for token in new], num_threads=1)
         self._of_pretoken.add(zip(new, map(_packed, ids)))
 

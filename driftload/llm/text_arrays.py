@@ -22,19 +22,27 @@ _ROW_STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 class Memo(dict):
-    """Results of a pure function by argument; emptied when it holds ``limit`` of them, so its memory is bounded."""
+    """Results of a pure function by argument.
 
-    def __init__(self, compute: Callable, limit: int = 500_000):
+    When it holds ``limit`` of them they become the older half and a new half
+    begins; an older result moves over when it is used again.  So memory is
+    bounded and arguments that keep coming stay known.
+    """
+
+    def __init__(self, compute: Callable, limit: int = 300_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         self.add([(key, value)])
         return value
 
     def add(self, results) -> None:
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
         self.update(results)
 

@@ -16,7 +16,6 @@ once the attempt has reported them, so a repeated task leaves no half-written sh
 from __future__ import annotations
 
 import io
-import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -31,7 +30,7 @@ from .text_arrays import Memo
 from .work import filesystem
 
 MANIFEST = "first_key long, last_key long, path string, width int, n_documents long, n_tokens long"
-_WORD = re.compile(r"([^\W\d_]+)([.,;:!?]*)")
+_MARKS = ".,;:!?#*$%&|"
 _MAX_LEVELS = 200
 
 #: The characters that byte-level vocabularies write bytes with: printable Latin-1 as it is, the others from U+0100 on.
@@ -126,7 +125,7 @@ class ShardIndex:
 
 def _is_plain(part: str) -> bool:
     """Only letters below U+0130, whose lower case is one letter at any place."""
-    return part.isalpha() and max(part) < "\u0130"
+    return part.isalpha() and (part.isascii() or max(part) < "\u0130")
 
 
 class WordEncoder:
@@ -140,25 +139,30 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._of_part = Memo(self._encode)
+        self._model = self._tokenizer.model
+        size = self._tokenizer.get_vocab_size()
+        self.width = 2 if size <= 1 << 16 else 4
+        self._id_bytes = [i.to_bytes(self.width, "little") for i in range(size)]
+        self._of_letters = Memo(self._encode_plain)
+        self._of_marks = Memo(self._encode)
         self._of_word = Memo(self._by_parts)
 
     def _encode(self, part: str) -> bytes:
-        if _is_plain(part):
-            # Nothing is left to normalise or split, so the model alone gives the same ids at less cost.
-            ids = [token.id for token in self._tokenizer.model.tokenize(part.lower().encode().decode("latin-1").translate(_CHARACTERS))]
-        else:
-            ids = self._tokenizer.encode(part, add_special_tokens=False).ids
-        return np.array(ids, f"<u{self.width}").tobytes()
+        return b"".join([self._id_bytes[i] for i in self._tokenizer.encode(part, add_special_tokens=False).ids])
+
+    def _encode_plain(self, lowered: str) -> bytes:
+        """Nothing is left to normalise or split, so the model alone gives the same ids at less cost."""
+        if not lowered.isascii():
+            lowered = lowered.encode().decode("latin-1").translate(_CHARACTERS)
+        return b"".join([self._id_bytes[token.id] for token in self._model.tokenize(lowered)])
 
     def _by_parts(self, word: bytes) -> bytes:
         word = word.decode()
-        if not (parts := _WORD.fullmatch(word)):
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha():
             return self._encode(word)
-        letters, marks = parts.groups()
-        ids = self._of_part[letters.lower() if _is_plain(letters) else letters]
-        return ids + self._of_part[marks] if marks else ids
+        ids = self._of_letters[letters.lower()] if _is_plain(letters) else self._encode(letters)
+        return ids + self._of_marks[word[len(letters) :]] if len(letters) < len(word) else ids
 
     def __call__(self, text: str) -> bytes:
         return b"".join(map(self._of_word.__getitem__, text.encode().split()))
