@@ -143,9 +143,9 @@ class WordEncoder:
         size = self._tokenizer.get_vocab_size()
         self.width = 2 if size <= 1 << 16 else 4
         self._id_bytes = [i.to_bytes(self.width, "little") for i in range(size)]
-        self._of_letters = Memo(self._encode_plain)
+        self._of_letters = Memo(self._encode_plain, limit=600_000)
         self._of_marks = Memo(self._encode)
-        self._of_word = Memo(self._by_parts)
+        self._of_word = Memo(self._by_parts, limit=600_000)
 
     def _encode(self, part: str) -> bytes:
         return b"".join([self._id_bytes[i] for i in self._tokenizer.encode(part, add_special_tokens=False).ids])
