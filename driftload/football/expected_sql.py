@@ -128,3 +128,37 @@ UNION ALL SELECT 'qbr_pro', CAST(NULL AS INTEGER), count(*) FROM qbr_ratings WHE
 UNION ALL SELECT 'qbr_college', CAST(NULL AS INTEGER), count(*) FROM qbr_ratings
   WHERE level = 'college' AND frequency = 'weekly')
 """
+
+PLAYER_WEEK_PANEL = """
+WITH owner AS (SELECT pfr_id, min(player_id) AS player_id FROM players WHERE pfr_id IS NOT NULL
+  GROUP BY pfr_id HAVING count(DISTINCT player_id) = 1),
+r AS (SELECT DISTINCT player_id, season, week, team, status FROM rosters WHERE frequency = 'weekly' AND week IS NOT NULL),
+i AS (SELECT gsis_id AS player_id, season, week, report_status FROM injuries
+  QUALIFY row_number() OVER (PARTITION BY gsis_id, season, week ORDER BY date_modified DESC) = 1),
+w AS (SELECT DISTINCT player_id, season, week, CASE WHEN NOT isnan(fantasy_points) THEN fantasy_points END AS fantasy_points
+  FROM player_weeks),
+s AS (SELECT player_id, season, week, sum(offense_snaps) AS offense_snaps, sum(defense_snaps) AS defense_snaps,
+    sum(st_snaps) AS st_snaps
+  FROM (SELECT DISTINCT * FROM snap_counts) JOIN owner ON pfr_player_id = pfr_id GROUP BY ALL),
+k AS (SELECT player_id, season, week FROM r UNION SELECT player_id, season, week FROM i
+  UNION SELECT player_id, season, week FROM w UNION SELECT player_id, season, week FROM s)
+SELECT player_id, season, week, team, status AS roster_status, report_status, fantasy_points,
+  offense_snaps, defense_snaps, st_snaps
+FROM k LEFT JOIN r USING (player_id, season, week) LEFT JOIN i USING (player_id, season, week)
+LEFT JOIN w USING (player_id, season, week) LEFT JOIN s USING (player_id, season, week)
+"""
+
+TEAM_SEASON_SUMMARY = """
+WITH p AS (SELECT * FROM plays QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY updated_at DESC) = 1),
+g AS (SELECT *, CASE WHEN game_type = 'REG' THEN 'REG' ELSE 'POST' END AS season_type FROM games
+  WHERE home_score IS NOT NULL AND away_score IS NOT NULL),
+t AS (SELECT game_id, season, season_type, home_team AS team, home_score AS own, away_score AS other FROM g
+  UNION ALL SELECT game_id, season, season_type, away_team, away_score, home_score FROM g),
+o AS (SELECT t.season, t.season_type, t.team, count(*) AS n_plays, CAST(sum(yards_gained) AS BIGINT) AS yards,
+    avg(epa) FILTER (NOT isnan(epa)) AS epa_mean
+  FROM t JOIN p ON p.game_id = t.game_id AND p.posteam = t.team GROUP BY ALL),
+r AS (SELECT season, season_type, team, count(*) AS games, count(*) FILTER (own > other) AS wins,
+    count(*) FILTER (own < other) AS losses, count(*) FILTER (own = other) AS ties,
+    CAST(sum(own) AS BIGINT) AS points_for, CAST(sum(other) AS BIGINT) AS points_against FROM t GROUP BY ALL)
+SELECT r.*, coalesce(n_plays, 0) AS n_plays, yards, epa_mean FROM r LEFT JOIN o USING (season, season_type, team)
+"""
