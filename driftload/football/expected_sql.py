@@ -129,6 +129,23 @@ UNION ALL SELECT 'qbr_college', CAST(NULL AS INTEGER), count(*) FROM qbr_ratings
   WHERE level = 'college' AND frequency = 'weekly')
 """
 
+UPDATE_ALL_DATASETS = """
+WITH seasonal AS (
+  SELECT 'pbp' AS table_name, season FROM plays UNION ALL SELECT 'weekly', season FROM player_weeks
+  UNION ALL SELECT 'seasonal', season FROM player_weeks
+  UNION ALL SELECT frequency || 'al_rosters', season FROM rosters WHERE frequency = 'season'
+  UNION ALL SELECT frequency || '_rosters', season FROM rosters WHERE frequency = 'weekly'
+  UNION ALL SELECT 'schedules', season FROM games UNION ALL SELECT 'depth_charts', season FROM depth_charts
+  UNION ALL SELECT 'injuries', season FROM injuries UNION ALL SELECT 'snap_counts', season FROM snap_counts),
+snapshots AS (
+  SELECT 'teams' AS table_name FROM teams UNION ALL SELECT 'player_ids' FROM players
+  UNION ALL SELECT 'draft_picks' FROM draft_picks
+  UNION ALL SELECT 'qbr_' || level FROM qbr_ratings WHERE level IN ('pro', 'college') AND frequency = 'weekly')
+SELECT table_name, season, 1 AS run, count(*) AS n_rows FROM seasonal WHERE season >= 1999 AND season < 2024 GROUP BY ALL
+UNION ALL SELECT table_name, season, 2, count(*) FROM seasonal WHERE season >= 2023 AND season < 2025 GROUP BY ALL
+UNION ALL SELECT table_name, CAST(NULL AS INTEGER), 2, count(*) FROM snapshots GROUP BY ALL
+"""
+
 PLAYER_WEEK_PANEL = """
 WITH owner AS (SELECT pfr_id, min(player_id) AS player_id FROM players WHERE pfr_id IS NOT NULL
   GROUP BY pfr_id HAVING count(DISTINCT player_id) = 1),

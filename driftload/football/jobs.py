@@ -35,7 +35,7 @@ from ..sources.catalog import catalog_selection_frame, resolve_catalog, specs_fr
 from ..sources.scans import season_batches, season_range, snapshot
 from ..sources.spec import DEFAULT_YEARS, DatasetSpec, variant_filter
 from ..streaming.append import publish_stream_table, source_stream, stream_append
-from ..streaming.latest import stream_latest
+from ..streaming.latest import stream_latest, stream_latest_counted
 from .stats import season_totals
 
 CATALOG = "feed_catalog"
@@ -392,6 +392,40 @@ def rerun_season_append(
     return TableStore(spark, target).read("schedules")
 
 
+def update_all_datasets(
+    spark: SparkSession,
+    source_dir: str,
+    first: tuple[int, int] = (1999, 2024),
+    second: tuple[int, int] = (2023, 2025),
+    first_ts: datetime | None = None,
+    second_ts: datetime | None = None,
+) -> DataFrame:
+    """Load the whole catalog over ``first``, then again over ``second`` from storage alone.
+
+    The second run knows where the tables are stored but has none of their
+    definitions, as a new session does: it finds them, appends its seasons and
+    refreshes the snapshots.  Output: rows per table, season (NULL for
+    snapshots) and run that wrote them.
+    """
+    loaded = Namespace.fresh(spark)
+    run_1 = run(spark, source_dir, loaded, first, run_ts=first_ts)
+    later = Namespace(f"{loaded.name}_later", loaded.location)
+    reopen_namespace(spark, later.name, TableStore(spark, loaded).database_path(loaded.name))
+    run_2 = run(spark, source_dir, later, second, run_ts=second_ts)
+    store = TableStore(spark, later)
+    parts = []
+    for l in run_2.loads:
+        season = F.col(quote(l.spec.season_name)) if l.spec.seasonal else F.lit(None)
+        written_by = F.when(F.col("_date_loaded") == F.lit(run_1.run_ts), 1).when(F.col("_date_loaded") == F.lit(run_2.run_ts), 2)
+        parts.append(
+            store.read(l.spec.table)
+            .groupBy(season.cast("int").alias("season"), written_by.alias("run"))
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.lit(l.spec.table).alias("table_name"), "season", "run", "n_rows")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def latest_load_rows(spark, source_dir, target=None) -> DataFrame:
     """After a rerun, each season's rows from its latest load only."""
     return _latest_load_rows(rerun_season_append(spark, source_dir, target))
@@ -465,3 +499,13 @@ def stream_plays_latest(spark, source_dir, target=None, max_files_per_trigger=No
     )
     query.awaitTermination()
     return store.read("plays_latest")
+
+
+def stream_injuries_latest(spark, source_dir, target=None, max_files_per_trigger=None) -> DataFrame:
+    """Maintain the latest revision of every weekly injury report, and its revision count, from a stream of files."""
+    store = TableStore(spark, target or Namespace.fresh(spark))
+    path = f"{source_dir.rstrip('/')}/{{injuries.parquet}}"
+    stream = source_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    query = stream_latest_counted(stream, store, "injuries_latest", INJURY_KEY, "date_modified", "n_revisions")
+    query.awaitTermination()
+    return store.read("injuries_latest")

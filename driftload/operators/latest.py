@@ -31,11 +31,12 @@ def latest_by_key(
     Planned as an aggregate, not a window: ``max_by`` combines partially on
     the map side, so a hot key never gathers all its rows in one task.
     With ``count_as`` the number of rows per key is added as a column.
+    A row without an ``order_by`` value counts as the earliest.
     Column order and values (NaN included) are kept.
     """
     rest = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(quote(c)) for c in rest])
-    aggs = [F.max_by(packed, F.col(quote(order_by))).alias("__latest")]
+    aggs = [F.max_by(packed, F.struct(F.col(quote(order_by)))).alias("__latest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     grouped = df.groupBy(*[F.col(quote(k)) for k in keys]).agg(*aggs)

@@ -2,6 +2,7 @@
 
 from .backfill import append_season, backfill_one_pass, backfill_seasons, fold_batches
 from .errors import LoadError
+from .history import extend_history, refresh_with_history
 from .reconcile import reconcile
 from .refresh import full_refresh, prepare_batch
 from .run import REPORT_SCHEMA, DatasetLoad, RunResult, load
@@ -14,9 +15,11 @@ __all__ = [
     "append_season",
     "backfill_one_pass",
     "backfill_seasons",
+    "extend_history",
     "fold_batches",
     "full_refresh",
     "load",
     "prepare_batch",
     "reconcile",
+    "refresh_with_history",
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -22,23 +22,25 @@ def append_season(
     batch: DataFrame,
     stage: bool = True,
     season: int | None = None,
+    first_seasons: Mapping[str, int] | None = None,
 ) -> int:
     """Append one prepared batch to an existing table, evolving its schema.
 
     With ``stage`` the batch is written to the staging table first and
     appended from there, so the source is read once and the append reads
     finished files; an empty one only adds its columns.  ``season`` says the batch holds only that season, so
-    it is written as a static partition.  Returns rows appended.
+    it is written as a static partition.  ``first_seasons`` names the season
+    that brought each column.  Returns rows appended.
     """
     if stage:
         store.validate(table, batch.schema)
         staged = store.stage(table, batch)
         if store.staged_rows[table]:
-            store.append_evolving(table, staged, season)
+            store.append_evolving(table, staged, season, first_seasons)
         else:
-            store.add_columns(table, batch.schema)
+            store.add_columns(table, batch.schema, first_seasons)
         return store.staged_rows[table]
-    store.append_evolving(table, batch, season)
+    store.append_evolving(table, batch, season, first_seasons)
     return store.appended_rows[table]
 
 
@@ -68,24 +70,29 @@ def backfill_seasons(
     for season, df in sorted(batches, key=lambda b: b[0]):
         try:
             batch = prepare_batch(df, run_ts, downcast)
+            brought = dict.fromkeys(batch.columns, season)
             if not store.exists(table):
-                written[season] = store.create_seasonal(table, batch, season_col)
+                written[season] = store.create_seasonal(table, batch, season_col, brought)
             else:
-                written[season] = append_season(store, table, batch, stage, season if single_season else None)
+                written[season] = append_season(store, table, batch, stage, season if single_season else None, brought)
         except Exception as exc:
             raise LoadError(dataset or table, season, exc) from exc
     return written
 
 
-def fold_batches(batches: Sequence[tuple[int, DataFrame]], case_sensitive: bool = False) -> DataFrame:
+def fold_batches(
+    batches: Sequence[tuple[int, DataFrame]], case_sensitive: bool = False
+) -> tuple[DataFrame, dict[str, int]]:
     """Conform season batches to their folded schema and union them.
 
     The folded schema is what a season-by-season load would leave: columns
-    in order of first appearance, each with the first type it had.
+    in order of first appearance, each with the first type it had.  Also
+    returns the season that brought each column.
     """
     ordered = sorted(batches, key=lambda b: b[0])
-    schema = folded_struct(fold_schemas([(s, df.schema) for s, df in ordered], case_sensitive))
-    return reduce(DataFrame.union, [conform(df, schema, case_sensitive) for _, df in ordered])
+    folded = fold_schemas([(s, df.schema) for s, df in ordered], case_sensitive)
+    rows = reduce(DataFrame.union, [conform(df, folded_struct(folded), case_sensitive) for _, df in ordered])
+    return rows, {c.name: c.first_season for c in folded}
 
 
 def backfill_one_pass(
@@ -108,15 +115,15 @@ def backfill_one_pass(
     run_ts = run_timestamp(run_ts)
     try:
         if isinstance(batches, DataFrame):
-            rows = prepare_batch(batches, run_ts, downcast)
+            rows, brought = prepare_batch(batches, run_ts, downcast), None
         else:
             if not batches:
                 return 0
             prepared = [(s, prepare_batch(df, run_ts, downcast)) for s, df in batches]
-            rows = fold_batches(prepared, store.case_sensitive)
+            rows, brought = fold_batches(prepared, store.case_sensitive)
         if not store.exists(table):
-            return store.create_seasonal(table, rows, season_col)
-        store.append_evolving(table, rows)
+            return store.create_seasonal(table, rows, season_col, brought)
+        store.append_evolving(table, rows, first_seasons=brought)
         return store.appended_rows[table]
     except Exception as exc:
         raise LoadError(dataset or table, None, exc) from exc

@@ -17,9 +17,9 @@ Layout under a namespace (a catalog database):
   in the same run are removed once superseded.
 
 Every table keeps a small metadata record beside its data
-(``<table>/_meta``) with its kind, schema and current folder, so a new
-session can register the namespace again from storage alone
-(:func:`reopen_namespace`).
+(``<table>/_meta``) with its kind, schema, current folder and the season that
+brought each column, so a new session can register the namespace again from
+storage alone (:func:`reopen_namespace`).
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.names import fold, qualified, quote
+from ..functions.types import sql_type_name
 from ..operators.conform import conform
 from ..operators.schema import (
     SchemaError,
@@ -183,19 +185,47 @@ class TableStore:
         partition_by: list[str],
         current: str,
         order: list[str] | None = None,
+        first_seasons: Mapping[str, int] | None = None,
     ) -> None:
         record = json.dumps(
-            {"kind": kind, "schema": schema.json(), "partition_by": partition_by, "current": current, "order": order}
+            {
+                "kind": kind,
+                "schema": schema.json(),
+                "partition_by": partition_by,
+                "current": current,
+                "order": order,
+                "first_seasons": dict(first_seasons or {}),
+            }
         )
         path = f"{self.table_path(table)}/_meta/{_version_name()}"
         self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(path)
 
+    def column_history(self) -> DataFrame:
+        """Columns of the namespace's seasonal tables and the season that brought each.
+
+        Output: ``table_name, column_name, data_type, first_season``, from the
+        metadata records alone.  ``first_season`` is NULL for a column that
+        came with a batch of no one season, such as an upsert.
+        """
+        rows = []
+        for table, meta in sorted(_records(self.spark, self.database_path(self.ns.name)).items()):
+            if meta["kind"] == "seasonal":
+                first = meta.get("first_seasons", {})
+                fields = T.StructType.fromJson(json.loads(meta["schema"])).fields
+                rows += [(table, f.name, sql_type_name(f.dataType), first.get(f.name)) for f in fields]
+        return self.spark.createDataFrame(
+            rows, "table_name string, column_name string, data_type string, first_season int"
+        )
+
     # -- seasonal tables -------------------------------------------------
 
-    def create_seasonal(self, table: str, batch: DataFrame, season_col: str) -> int:
+    def create_seasonal(
+        self, table: str, batch: DataFrame, season_col: str, first_seasons: Mapping[str, int] | None = None
+    ) -> int:
         """Create a season-partitioned table from its first batch; returns rows written.
 
         An empty batch still creates the table with all its columns.
+        ``first_seasons`` names the season that brought each column.
         """
         check_case_collisions(batch.schema)
         path = self.table_path(table)
@@ -210,7 +240,7 @@ class TableStore:
         order = list(batch.columns)
         self._partitions[table] = [season_col]
         self._set_column_order(table, order)
-        self._write_meta(table, "seasonal", self.schema(table), [season_col], path, order)
+        self._write_meta(table, "seasonal", self.schema(table), [season_col], path, order, first_seasons)
         return rows()
 
     def validate(self, table: str, batch: T.StructType) -> None:
@@ -218,12 +248,15 @@ class TableStore:
         check_case_collisions(batch)
         check_type_drift(batch, self.schema(table), self.case_sensitive)
 
-    def add_columns(self, table: str, batch: T.StructType) -> list[str]:
+    def add_columns(
+        self, table: str, batch: T.StructType, first_seasons: Mapping[str, int] | None = None
+    ) -> list[str]:
         """Add the batch's new columns to the table, all in one statement.
 
         Columns are added as nullable with the batch's types (an untyped
         column as STRING), in batch order; no data file is rewritten and old
-        rows read NULL in them.  Returns the added names.
+        rows read NULL in them.  ``first_seasons`` names the season that
+        brought each column.  Returns the added names.
         """
         new = schema_diff(batch, self.schema(table), self.case_sensitive)
         if not new:
@@ -235,7 +268,11 @@ class TableStore:
         order = _merge_order(order, batch.names, [c.name for c in new])
         self._set_column_order(table, order)
         partition_by = self._partition_columns(table)
-        self._write_meta(table, "seasonal", self.schema(table), partition_by, self.table_path(table), order)
+        earlier = _records(self.spark, self.database_path(self.ns.name), table).get(table, {}).get("first_seasons", {})
+        brought = {c.name: first_seasons[c.name] for c in new if c.name in (first_seasons or {})}
+        self._write_meta(
+            table, "seasonal", self.schema(table), partition_by, self.table_path(table), order, {**earlier, **brought}
+        )
         return [c.name for c in new]
 
     def _partition_columns(self, table: str) -> list[str]:
@@ -279,7 +316,13 @@ class TableStore:
             self.spark.catalog.dropTempView(view)
         self.appended_rows[table] = rows()
 
-    def append_evolving(self, table: str, batch: DataFrame, season: int | None = None) -> list[str]:
+    def append_evolving(
+        self,
+        table: str,
+        batch: DataFrame,
+        season: int | None = None,
+        first_seasons: Mapping[str, int] | None = None,
+    ) -> list[str]:
         """Validate, add new columns, then append by name.  Returns added columns.
 
         Validation runs before the table changes; the column change and the
@@ -288,7 +331,7 @@ class TableStore:
         ``season`` when every row of the batch belongs to that season.
         """
         self.validate(table, batch.schema)
-        added = self.add_columns(table, batch.schema)
+        added = self.add_columns(table, batch.schema, first_seasons)
         self.insert_by_name(table, batch, partition_value=season)
         return added
 
@@ -303,7 +346,7 @@ class TableStore:
         for name in staged.columns:
             if fold(name) == fold(season_col) and not staged.where(~F.col(quote(name)).eqNullSafe(F.lit(season))).isEmpty():
                 raise SchemaError(f"batch for season {season} of {table} holds rows of other seasons")
-        self.add_columns(table, batch.schema)
+        self.add_columns(table, batch.schema, dict.fromkeys(batch.columns, season))
         target = self.schema(table)
         data_cols = [f for f in target.fields if fold(f.name) != fold(season_col)]
         shaped = conform(staged, T.StructType(data_cols), self.case_sensitive)
@@ -343,7 +386,7 @@ class TableStore:
         self.staged_rows[table] = rows()
         # The version folder itself, so a later stage of the same table may
         # read this batch while it replaces the staging table.
-        staged = self.spark.read.parquet(path)
+        staged = self.spark.read.schema(batch.schema).parquet(path)
         return staged.withColumns(untyped) if untyped else staged
 
     # -- snapshots -------------------------------------------------------
@@ -365,9 +408,13 @@ class TableStore:
             # the old table is external, so its files stay where they are.
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
-        self._write_meta(table, "snapshot", written.schema, [], path)
+        self.record_view(table, written.schema, path)
         return n
 
+    def record_view(self, table: str, schema: T.StructType, path: str, columns: list[str] | None = None) -> None:
+        """Note that ``table`` is a view over ``path``, so that a later session can find it again."""
+        self._write_meta(table, "snapshot", schema, [], path, columns)
+
     def _kind(self, table: str) -> str:
         return self.spark.catalog.getTable(f"{self.ns.name}.{table}").tableType
 
@@ -416,6 +463,23 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def _records(spark: SparkSession, storage: str, table: str = "*") -> dict[str, dict]:
+    """The latest metadata record of each table (or of one) stored under a database folder."""
+    try:
+        metas = spark.read.text(f"{storage}/{table}/_meta/*")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}  # no metadata record yet
+    parts = F.split(F.col("_metadata.file_path"), "/")
+    latest = (
+        metas.select(F.element_at(parts, -4).alias("table"), F.element_at(parts, -2).alias("version"), "value")
+        .groupBy("table")
+        .agg(F.max_by("value", "version").alias("value"))
+    )
+    return {r["table"]: json.loads(r["value"]) for r in latest.collect()}
+
+
 def reopen_namespace(spark: SparkSession, name: str, storage: str) -> list[str]:
     """Register the tables stored under ``storage`` (a namespace's database
     folder) as database ``name``, as a new session must after the catalog
@@ -427,34 +491,16 @@ def reopen_namespace(spark: SparkSession, name: str, storage: str) -> list[str]:
     """
     storage = storage.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} LOCATION '{storage}'")
-    try:
-        metas = spark.read.text(f"{storage}/*/_meta/*")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []  # no metadata record yet
-    path = F.col("_metadata.file_path")
-    parts = F.split(path, "/")
-    records = (
-        metas.select(
-            F.element_at(parts, -4).alias("table"),
-            F.element_at(parts, -2).alias("version"),
-            F.col("value"),
-        )
-        .groupBy("table")
-        .agg(F.max_by("value", "version").alias("value"))
-        .collect()
-    )
     done = []
-    for r in sorted(records, key=lambda r: r["table"]):
-        meta = json.loads(r["value"])
+    for table, meta in sorted(_records(spark, storage).items()):
         schema = T.StructType.fromJson(json.loads(meta["schema"]))
-        fq = qualified(name, r["table"])
+        fq = qualified(name, table)
         if spark.catalog.tableExists(fq):
-            done.append(r["table"])
+            done.append(table)
             continue
         if meta["kind"] == "snapshot":
-            spark.sql(f"CREATE OR REPLACE VIEW {fq} AS SELECT * FROM parquet.`{meta['current']}`")
+            columns = ", ".join(map(quote, meta.get("order") or [])) or "*"
+            spark.sql(f"CREATE OR REPLACE VIEW {fq} AS SELECT {columns} FROM parquet.`{meta['current']}`")
         else:
             parts_sql = ", ".join(quote(c) for c in meta["partition_by"])
             spark.sql(
@@ -469,5 +515,5 @@ def reopen_namespace(spark: SparkSession, name: str, storage: str) -> list[str]:
                 spark.sql(
                     f"ALTER TABLE {fq} SET TBLPROPERTIES ('{ORDER_PROPERTY}' = {_sql_string(json.dumps(meta['order']))})"
                 )
-        done.append(r["table"])
+        done.append(table)
     return done

@@ -1,7 +1,7 @@
 """Structured Streaming ingest: stamped appends and latest-version maintenance."""
 
 from .append import checkpoint_path, publish_stream_table, source_stream, stream_append
-from .latest import merge_latest, stream_latest
+from .latest import merge_latest, stream_latest, stream_latest_counted
 
 __all__ = [
     "checkpoint_path",
@@ -10,4 +10,5 @@ __all__ = [
     "source_stream",
     "stream_append",
     "stream_latest",
+    "stream_latest_counted",
 ]

@@ -14,7 +14,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-
 from ..functions.names import quote
 from ..functions.stamp import run_timestamp
 from ..plans.refresh import prepare_batch
@@ -39,8 +38,8 @@ def stream_append(
     """Start a stream that normalises, stamps and appends ``stream`` into ``table``.
 
     With ``available_now`` the query processes what has arrived and stops;
-    otherwise it runs until stopped.  The catalog view is created up front,
-    and its schema is the stream's, so a restarted stream keeps it.
+    otherwise it runs until stopped.  :func:`publish_stream_table` then makes
+    the rows readable as a table.
     """
     store.ensure_namespaces(staging=False)
     rows = prepare_batch(stream, run_timestamp(run_ts), downcast)
@@ -60,12 +59,15 @@ def publish_stream_table(store: TableStore, table: str, columns: list[str] | Non
     """Expose the sink folder as ``<namespace>.<table>`` and return it.
 
     ``columns`` gives the view's column order (the stream's own order);
-    the folder's partition column would otherwise come last.
+    the folder's partition column would otherwise come last.  Later
+    sessions find the table again.
     """
     path = store.table_path(table)
     select = ", ".join(quote(c) for c in columns) if columns else "*"
     store.spark.sql(f"CREATE OR REPLACE VIEW {store.fq(table)} AS SELECT {select} FROM parquet.`{path}`")
-    return store.spark.table(store.fq(table))
+    published = store.spark.table(store.fq(table))
+    store.record_view(table, published.schema, path, columns)
+    return published
 
 
 def source_stream(spark, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,6 +81,3 @@ def source_stream(spark, path: str, schema=None, max_files_per_trigger: int | No
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
-
-
-

@@ -56,3 +56,39 @@ def stream_latest(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def stream_latest_counted(
+    stream: DataFrame,
+    store: TableStore,
+    table: str,
+    keys: Sequence[str],
+    order_by: str,
+    count_as: str = "n_versions",
+    season_col: str = "season",
+    available_now: bool = True,
+    checkpoint: str | None = None,
+) -> StreamingQuery:
+    """Start a stream that keeps each key's latest version and the number of versions that arrived.
+
+    A count cannot be merged again without counting twice, so here Spark's
+    state store holds the running row and count of every key, with no
+    watermark: no version is too late.  A micro-batch writes the totals of the
+    keys it touched, and the table keeps the row with the higher total, so a
+    replayed micro-batch leaves the same table.  The state grows with the
+    number of keys; with many, set ``spark.sql.streaming.stateStore.providerClass``
+    to the RocksDB provider, which keeps it on disk.
+    """
+    store.ensure_namespaces()
+
+    def merge(totals: DataFrame, batch_id: int) -> None:
+        upsert_by_key(store, table, totals, keys, count_as, season_col)
+
+    writer = (
+        latest_by_key(stream, keys, order_by, count_as)
+        .writeStream.outputMode("update")
+        .foreachBatch(merge)
+        .option("checkpointLocation", checkpoint or checkpoint_path(store, table, "latest"))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
