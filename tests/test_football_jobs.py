@@ -46,6 +46,13 @@ def test_catalog_runs_match_reference_sql(spark, sf_small, name):
     assert ok, msg
 
 
+def test_a_later_catalog_run_matches_reference_sql(spark, odd_dir):
+    updated = jobs.update_all_datasets(spark, odd_dir, first=(2021, 2024))
+    expected = f"SELECT * FROM ({sql.UPDATE_ALL_DATASETS}) WHERE run = 2 OR season >= 2021"
+    ok, msg = rows_equal(updated, duck(odd_dir), expected)
+    assert ok, msg
+
+
 def test_load_pbp_keeps_every_row_and_one_stamp(spark, sf_small):
     pbp = jobs.load_pbp(spark, sf_small)
     plays = jobs.source(spark, sf_small, "plays")
@@ -75,6 +82,9 @@ def test_stream_jobs_match_batch_results(spark, sf_small):
     latest = jobs.stream_plays_latest(spark, sf_small)
     ok, msg = rows_equal(latest, duck(sf_small), sql.PLAYS_LATEST_VERSION)
     assert ok, msg
+    reports = jobs.stream_injuries_latest(spark, sf_small)
+    ok, msg = rows_equal(reports, duck(sf_small), sql.INJURIES_LATEST_STATUS)
+    assert ok, msg
 
 
 def test_approx_profile_within_five_percent(spark, sf_small):
