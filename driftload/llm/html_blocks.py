@@ -15,12 +15,16 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that end when one of the same kind starts, unless a list or table between them is still open.
 _SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
-#: Parts that never hold readable text.
-_HIDDEN = "script|style|template|noscript|iframe|svg|textarea"
+#: Parts that never hold readable text: plain characters up to the closing tag of the same name.
+_RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in ("script", "style", "noscript", "iframe", "textarea")}
+#: Parts that never hold readable text but hold elements, also of their own kind.
+_HIDDEN = frozenset(("svg", "template"))
+#: Inside these parts of an svg any element may stand; elsewhere in it, those of the next set show that it was never closed.
+_SVG_NOTES = frozenset(("foreignobject", "desc", "title"))
+_NOT_IN_SVG = BLOCK_TAGS - {"title"} | frozenset("b br code em i img small span strong sub sup u".split())
 
 _MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?:{_HIDDEN})\b(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</(?:{_HIDDEN})\s*>|\Z)"""
-    r"""|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?:(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>|[^>]*>)|<[!?][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?:(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>|[^>]*>)|<[!?][^>]*>""",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -43,6 +47,8 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
+    hidden: list[str] = []
+    unclosed: set[str] = set()
     linked = at = links = 0
 
     def close_block() -> None:
@@ -60,16 +66,45 @@ def page_blocks(page: str) -> list[Block]:
 
     def add(text: str) -> None:
         nonlocal linked
-        if text:
+        if text and not hidden:
             parts.append(text)
             linked += len(text) * (links > 0)
 
-    for tag in _MARKUP.finditer(page):
+    def raw_end(name: str, empty: bool) -> int:
+        """Where the raw part that starts at ``at`` ends; without a closing tag, a self-closed one is empty."""
+        if empty and (name in unclosed or hidden[-1:] == ["svg"]):
+            return at
+        if end := _RAW[name].search(page, at):
+            return end.end()
+        unclosed.add(name)
+        return at if empty else len(page)
+
+    def hide(name: str, closing: bool, empty: bool) -> None:
+        """Keep ``hidden`` the open elements from the outermost hidden one inwards."""
+        in_svg = hidden[-1:] == ["svg"]
+        if in_svg and name in _NOT_IN_SVG:
+            while hidden[-1:] == ["svg"]:
+                hidden.pop()
+        elif closing:
+            if name in hidden:
+                while hidden.pop() != name:
+                    pass
+        elif not empty and (name in _HIDDEN or in_svg and name in _SVG_NOTES):
+            hidden.append(name)
+
+    while tag := _MARKUP.search(page, at):
         add(page[at : tag.start()])
         at = tag.end()
         if not tag["name"]:
             continue
         name = tag["name"].lower()
+        if name in _RAW and not tag["close"]:
+            at = raw_end(name, page[at - 2] == "/")
+            continue
+        if hidden or name in _HIDDEN:
+            hide(name, bool(tag["close"]), page[at - 2] == "/")
+            if hidden:
+                continue
         if name == "br":
             parts.append(" ")
         if name == "a":

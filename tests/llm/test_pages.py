@@ -69,6 +69,17 @@ def test_blocks_of_untidy_markup():
     assert html_blocks.page_blocks("") == []
 
 
+@pytest.mark.parametrize("icon", [
+    '<svg class="x"/>', "<svg class='x' />", "<svg><use href='#x'/></svg>", "<svg><style/><title>no</title><desc><b>no</b></desc></svg>",
+    "<svg><svg><text>no</text></svg><text>no</text></svg>", "<svg><foreignObject><p>no</p></foreignObject><text>no</text></svg>",
+    "<svg><style>p{}</style><text>no</text></svg>", "<svg-icon name='x'></svg-icon>", "<iframe src='x'/>", '<div><svg class="x"></div>',
+    "<template><script>'</template>'</script><template>no</template><p>no</p></template>", "<noscript><style>p{}</style>no</noscript>",
+])
+def test_text_after_an_icon_or_hidden_part_stays(icon):
+    page = f"<body>{icon}<article><h1>Headline</h1><p>First {icon if 'div' not in icon else ''}part.</p></article><script>x = 1</script><p>End</p>"
+    assert [b.text for b in html_blocks.page_blocks(page)] == ["Headline", "First part.", "End"]
+
+
 @pytest.fixture(scope="module")
 def model():
     return main_text.train()
