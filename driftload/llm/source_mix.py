@@ -49,13 +49,13 @@ def source_targets(sizes: dict, share: float = SHARE, weights: tuple = WEIGHTS,
     return targets
 
 
-def route_words(patterns: dict[tuple, int], targets: dict, max_copies: int = MAX_COPIES) -> dict[tuple, float]:
-    """Words to take of each pattern so that the sources' targets are met at least cost, copies counted.
+def route_words(patterns: dict[tuple, int], targets: dict, max_copies: int = MAX_COPIES) -> dict[tuple, int]:
+    """Words to take of each pattern so that the sources' targets, to the nearest word, are met at least cost, copies counted.
 
     Finds the cheapest path from start to end that still has room, fills it,
     and repeats; copy k of a pattern costs k squared for each word.
     """
-    room, cost, near = defaultdict(float), {}, defaultdict(set)
+    room, cost, near = defaultdict(int), {}, defaultdict(set)
 
     def arc(a, b, words: float, price: float) -> None:
         room[a, b] += words
@@ -70,15 +70,14 @@ def route_words(patterns: dict[tuple, int], targets: dict, max_copies: int = MAX
         for source in pattern:
             arc(("pattern", pattern), ("source", source), float("inf"), 0)
     for source, words in targets.items():
-        arc(("source", source), "end", words, 0)
+        arc(("source", source), "end", round(words), 0)
 
-    least = 1e-9 * max(1.0, sum(targets.values()))
     while True:
         best, came, queue = {"start": 0.0}, {}, ["start"]
         while queue:
             a = queue.pop(0)
             for b in near[a]:
-                if room[a, b] > least and best[a] + cost[a, b] < best.get(b, float("inf")) - 1e-12:
+                if room[a, b] > 0 and best[a] + cost[a, b] < best.get(b, float("inf")) - 1e-12:
                     best[b], came[b] = best[a] + cost[a, b], a
                     queue.append(b)
         if "end" not in best:
@@ -115,10 +114,10 @@ def _mixed(docs: DataFrame, id_col: str, text_col: str, sources: Column, share:
 
     plan = []
     for pattern, words in counted.items():
-        whole = min(max_copies, int(taken[pattern] / words + 1e-9)) if words else 0
-        plan.append((list(pattern), whole, max(0.0, taken[pattern] - whole * words)))
+        whole, rest = divmod(taken[pattern], words) if words else (0, 0)
+        plan.append((list(pattern), whole, rest))
     schema = T.StructType([
-        T.StructField("pattern", T.ArrayType(T.StringType())), T.StructField("whole", T.IntegerType()), T.StructField("rest", T.DoubleType())
+        T.StructField("pattern", T.ArrayType(T.StringType())), T.StructField("whole", T.IntegerType()), T.StructField("rest", T.LongType())
     ])
     plan = spark.createDataFrame(plan, schema)
 

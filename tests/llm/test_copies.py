@@ -116,6 +116,14 @@ def test_words_flow_to_overlapping_sources_and_repeat_as_little_as_needed():
     assert sum(taken.values()) == pytest.approx(350) and taken["b",] + taken["a", "b"] >= 300 - 1e-6
 
 
+def test_small_sources_keep_their_words_beside_huge_ones():
+    sizes = {"a": 10**12, "b": 3, "c": 10**12 + 1, None: 700}
+    targets = source_mix.source_targets(sizes)
+    taken = source_mix.route_words({(name,): words for name, words in sizes.items()}, targets)
+    assert taken == {(name,): round(words) for name, words in targets.items()}
+    assert taken["b",] == 6 and taken[None,] == 1400
+
+
 def test_mix_meets_its_targets_and_is_repeatable(spark):
     rng = random.Random(6)
     docs = documents(spark, [prose(rng, rng.randint(1, 60)) for _ in range(800)]).unionByName(odd_documents(spark).where("doc_id < 12"))
