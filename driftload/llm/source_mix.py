@@ -26,6 +26,8 @@ SHARE = 1.5
 MAX_COPIES = 2
 #: A pattern's documents are put in order in 2**ORDER_BITS parts, so that no task sorts a whole pattern.
 ORDER_BITS = 12
+#: Rows equal in id and text share a place in the order; they are counted by the task that numbered them, which these bits of ``uid`` leave out.
+TASK_ROW_BITS = 33
 
 
 def source_targets(sizes: dict, share: float = SHARE, weights: tuple = WEIGHTS, max_copies: int = MAX_COPIES) -> dict:
@@ -100,10 +102,19 @@ def _words(text: Column) -> Column:
     return F.arrow_udf(count_words, "long")(text)
 
 
+def _ahead(by: list[str], *order: str, words: str = "words") -> Column:
+    """The words before each row among those with the same ``by``."""
+    before = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(words).over(before), F.lit(0))
+
+
 def _mixed(docs: DataFrame, id_col: str, text_col: str, sources: Column, share: float, weights: tuple, max_copies: int, seed: int):
     """The numbered rows with their pattern, size and copies; sizes and targets by source."""
     spark = docs.sparkSession
-    rows = numbered(docs, "mix", size=_words(F.col(text_col)), pattern=F.array_sort(F.array_distinct(sources)))
+    rows = numbered(
+        docs, "mix", size=_words(F.col(text_col)), pattern=F.array_sort(F.array_distinct(sources)),
+        order=F.xxhash64(F.lit(seed), id_col, text_col),
+    )
     counted = {tuple(pattern or [None]): int(words) for pattern, words in rows.groupBy("pattern").agg(F.sum("size")).collect()}
     sizes = defaultdict(int)
     for pattern, words in counted.items():
@@ -121,15 +132,15 @@ def _mixed(docs: DataFrame, id_col: str, text_col: str, sources: Column, share:
     ])
     plan = spark.createDataFrame(plan, schema)
 
-    order = F.xxhash64(F.lit(seed), F.col("row")[id_col])
-    rows = rows.withColumns({"order": order, "part": F.shiftrightunsigned(order, 64 - ORDER_BITS)})
-    parts = rows.groupBy("pattern", "part").agg(F.sum("size").alias("words"))
-    before = Window.partitionBy("pattern").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("pattern", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("before")).join(plan, "pattern")
-    within = Window.partitionBy("pattern", "part").orderBy("order", "uid").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.select("uid", "pattern", "part", "order", "size").withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    middle = F.col("before") + F.col("ahead") + F.col("size") / 2
-    placed = placed.join(parts, ["pattern", "part"]).select("uid", (F.col("whole") + (middle < F.col("rest")).cast("int")).alias("copies"))
+    rows = rows.withColumns({"part": F.shiftrightunsigned("order", 64 - ORDER_BITS), "task": F.shiftright("uid", TASK_ROW_BITS)})
+    part, place = ["pattern", "part"], ["pattern", "part", "order", "task"]
+    words = F.sum("size").alias("words")
+    parts = rows.groupBy(part).agg(words).select(*part, _ahead(["pattern"], "part").alias("before")).join(plan, "pattern")
+    places = rows.groupBy(place).agg(words).withColumn("ahead", _ahead(part, "order", "task")).join(parts, part)
+    places = places.select(*place, "whole", (F.col("rest") - F.col("before") - F.col("ahead")).alias("left"))
+    placed = rows.select("uid", *place, "size").withColumn("ahead", _ahead(place, "uid", words="size")).join(places, place)
+    once_more = F.col("ahead") + F.col("size") / 2 < F.col("left")
+    placed = placed.select("uid", (F.col("whole") + once_more.cast("int")).alias("copies"))
     return rows, placed, sizes, targets
 
 
@@ -160,8 +171,8 @@ def mix_report(
     """One row for each row of ``docs``: its words, its source's words and target, and the words taken of it, copies counted.
 
     For a document of several sources the first by name is reported.  Reruns
-    with the same seed take the same documents; of rows that repeat an id and
-    differ in text, any may come first.
+    with the same seed take the same documents; of rows that repeat both id and
+    text, any may come first.
     """
     docs = docs.select(id_col, text_col, source_col)
     rows, placed, sizes, targets = _mixed(docs, id_col, text_col, _sources(docs, source_col), share, weights, max_copies, seed)

@@ -144,6 +144,17 @@ def test_mix_meets_its_targets_and_is_repeatable(spark):
     assert source_mix.mix_report(docs.limit(0)).collect() == []
 
 
+def test_rows_without_an_id_are_ordered_in_many_parts(spark):
+    # Made up for the test: half of the texts differ, half are the same.
+    texts = spark.range(0, 4000, 1, 8).selectExpr("cast(null as long) doc_id", "if(id % 2 = 0, 'the same', concat('text ', id)) text", "'a' source")
+    rows, placed, _, _ = source_mix._mixed(texts, "doc_id", "text", source_mix._sources(texts, "source"), 0.7, (1.0,), 2, 0)
+    assert rows.select("part").distinct().count() > 1000
+    assert rows.groupBy("pattern", "part", "order", "task").count().agg({"count": "max"}).first()[0] <= 250
+    assert rows.join(placed, "uid").selectExpr("sum(size * copies)").first()[0] == pytest.approx(0.7 * 8000, abs=2)
+    report = lambda docs: sorted(map(str, source_mix.mix_report(docs, share=0.7).collect()))
+    assert report(texts) == report(texts.repartition(3))
+
+
 def test_mix_of_documents_with_several_sources(spark):
     docs = spark.createDataFrame(
         [(i, "some words here", s) for i, s in enumerate([["a"], ["b", "a"], ["b"], [], None] * 20)], "doc_id long, text string, source array<string>"
