@@ -58,16 +58,19 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> tuple[Column,
 def host_edges(pages: DataFrame) -> DataFrame:
     """(source, target, links) between different hosts; ``pages`` has host and html.
 
-    Besides the links in the pages, each host that is a subdomain of another
-    known host links to it once.
+    Besides the links in the pages, each host that is a subdomain of other known
+    hosts links once to the closest of them.
     """
     targets = F.filter(F.regexp_extract_all("html", F.lit(_HREF), F.lit(1)), lambda link: link.contains("//"))
     links = pages.select("host", F.explode(targets).alias("link"))
     full = F.when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link")).otherwise(F.col("link"))
     links = links.select(F.col("host").alias("source"), url_host(full).alias("target"))
     hosts = pages.select(F.col("host").alias("source")).distinct()
-    parents = hosts.withColumn("target", F.regexp_extract("source", r"^[^.]+\.(.+)$", 1))
-    parents = parents.join(hosts.select(F.col("source").alias("target")), "target", "left_semi").select("source", "target")
+    dots = F.length("source") - F.length(F.replace("source", F.lit(".")))
+    above = hosts.where(dots > 0).select("source", F.explode(F.sequence(F.lit(1), dots)).alias("labels"))
+    above = above.select("source", "labels", F.call_function("substring_index", "source", F.lit("."), -F.col("labels")).alias("target"))
+    known = above.join(hosts.select(F.col("source").alias("target")), "target", "left_semi")
+    parents = known.groupBy("source").agg(F.max_by("target", "labels").alias("target"))
     edges = links.unionByName(parents).where("source <> target and source <> '' and target <> ''")
     return edges.groupBy("source", "target").agg(F.count("*").alias("links"))
 

@@ -37,6 +37,16 @@ def test_distrust_goes_against_links_and_trust_along_them(spark):
     assert url_filter.judge_urls(pages(spark, rows).limit(0), RULES).collect() == []
 
 
+def test_a_subdomain_links_to_the_closest_known_host_above(spark):
+    hosts = ["shop.com", "a.b.shop.com", "x.a.b.shop.com", "c.shop.com", "myshop.com", "localhost", "", "d..shop.com"]
+    edges = url_filter.host_edges(spark.createDataFrame([(host, None) for host in hosts * 2], "host string, html string"))
+    assert sorted(map(tuple, edges.collect())) == [
+        ("a.b.shop.com", "shop.com", 1), ("c.shop.com", "shop.com", 1), ("d..shop.com", "shop.com", 1), ("x.a.b.shop.com", "a.b.shop.com", 1),
+    ]
+    rows = [(1, "http://shop.com/de/a", None), (2, "http://a.b.shop.com/a", None)]
+    assert {r.verdict for r in url_filter.judge_urls(pages(spark, rows), RULES).collect()} == {"block"}
+
+
 def test_archive_gives_back_every_page(spark, tmp_path):
     long = "<p>é" * 600
     rows = [(i, f"http://h{i % 7}.example.org/{i}", f"<p>{i}" * 300) for i in range(1200)]
