@@ -1,12 +1,13 @@
-"""Exact de-duplication of texts with an extendible-hash index on shared files.
+"""Exact de-duplication of texts by grouping.
 
 Texts are equal when they are identical without white space.  Every text has a
 64-bit key.  A directory of key prefixes maps each key range to a bucket; while
 a bucket holds more rows than fit, its range is halved and the directory
-doubles.  Each bucket's texts then meet at one owner by bucket, key and bytes:
-different texts with the same key stay apart as a chain.  Spark combines equal
-texts where they lie before they move, so copies that make up a third of all
-rows reach their owner as a few rows.
+doubles.  Texts are grouped by bucket, key, digest and bytes, so different texts
+with the same key stay apart.  The groups are spread over all tasks by all of
+these together: the bucket alone does not decide where a row goes.  Spark
+combines equal texts where they lie before they move, so copies that make up a
+third of all rows move as a few rows.
 """
 
 from __future__ import annotations
