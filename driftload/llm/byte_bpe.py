@@ -79,8 +79,9 @@ class Codec:
             raise ValueError("the ranks must run from 0 without gaps")
         self._encode = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.vocabulary)).encode
         self._pretokens = regex.compile(pattern).findall
-        self._of_pretoken = Memo(lambda token: _packed(self._encode(_as_characters(token.encode()))))
-        self._of_word = Memo(lambda word: self._of_text(" " + word))
+        # Most words come from their own memo, so the pre-tokens behind them need little memory.
+        self._of_pretoken = Memo(lambda token: _packed(self._encode(_as_characters(token.encode()))), memory=16 << 20)
+        self._of_word = Memo(lambda word: self._of_text(" " + word), memory=120 << 20)
 
     def learn(self, texts: list[str]) -> None:
         """Encode the pre-tokens that these texts have for the first time in one call, which is faster than one by one."""
@@ -128,7 +129,8 @@ def encode_text(text: Column, rank_file: bytes) -> Column:
         ends = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
-    return encode(text)
+    # Spark computes a deterministic column anew wherever a later one uses it.
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, rank_file: bytes) -> Column:

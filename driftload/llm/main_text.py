@@ -34,7 +34,7 @@ _STOPS = frozenset(".!?:;\"'»”…。")
 
 
 _word_place = Memo(lambda word: zlib.crc32(word.encode("utf-8", "replace")) % WORD_SIZE)
-_path_places = Memo(lambda path: [zlib.crc32(label.encode("utf-8", "replace")) % PATH_SIZE for label in path], limit=10_000)
+_path_places = Memo(lambda path: [zlib.crc32(label.encode("utf-8", "replace")) % PATH_SIZE for label in path], memory=4 << 20)
 
 
 def block_inputs(blocks: list[Block]) -> np.ndarray:

@@ -19,8 +19,6 @@ from .text_arrays import TextBlock, repeated, text_blocks
 MAX_NGRAM_COVERAGE = {3: 0.6, 5: 0.4, 8: 0.3, 10: 0.3}
 #: Largest share of a text's word characters inside lines that stand earlier in it.
 MAX_LINE_COVERAGE = 0.4
-#: Most symbol characters for each word.
-MAX_SYMBOLS_PER_WORD = 0.1
 MIN_WORDS = 20
 MAX_REPEATED_WORDS_PERCENT = 30
 WINDOW = 8
@@ -122,7 +120,6 @@ def fails_base(m: Column) -> Column:
 def passes(m: Column, max_coverage: dict[int, float] = MAX_NGRAM_COVERAGE) -> Column:
     """True for a text that no rule rejects."""
     good = ~fails_base(m) & (m["line_coverage"] <= MAX_LINE_COVERAGE)
-    good &= m["n_symbols"] <= MAX_SYMBOLS_PER_WORD * m["n_words"]
     for n, limit in max_coverage.items():
         good &= m[f"coverage_{n}"] <= limit
     return good

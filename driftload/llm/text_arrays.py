@@ -7,13 +7,19 @@ are single bytes in UTF-8, so words are found on the encoded bytes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SEPARATORS = b"\t\n\x0b\x0c\r "
 BLOCK_BYTES = 1 << 20
+#: What a dictionary entry takes besides key and value, and the size from which a result is not remembered.
+_ENTRY_BYTES, _LARGE_BYTES = 100, 2000
+#: Sums modulo 2**64 tell shorter stretches apart, but not all longer ones: some regular patterns have equal sums.
+_SUMMED_BYTES = 512
 
 _IS_SEPARATOR = np.isin(np.arange(256), list(SEPARATORS))
 _BYTE_CODES = np.random.default_rng(20240607).integers(0, 2**64, 256, dtype=np.uint64)
@@ -24,14 +30,14 @@ _ROW_STEP = np.uint64(0xD6E8FEB86659FD93)
 class Memo(dict):
     """Results of a pure function by argument.
 
-    When it holds ``limit`` of them they become the older half and a new half
+    When they take ``memory`` bytes they become the older half and a new half
     begins; an older result moves over when it is used again.  So memory is
-    bounded and arguments that keep coming stay known.
+    bounded and arguments that keep coming stay known.  Large ones are not kept.
     """
 
-    def __init__(self, compute: Callable, limit: int = 300_000):
+    def __init__(self, compute: Callable, memory: int = 64 << 20):
         super().__init__()
-        self.compute, self.limit, self.older = compute, limit, {}
+        self.compute, self.memory, self.used, self.older = compute, memory, 0, {}
 
     def __missing__(self, key):
         value = self.older.get(key)
@@ -41,10 +47,15 @@ class Memo(dict):
         return value
 
     def add(self, results) -> None:
-        if len(self) >= self.limit:
-            self.older = dict(self)
-            self.clear()
-        self.update(results)
+        for key, value in results:
+            size = _ENTRY_BYTES + getsizeof(key) + getsizeof(value)
+            if size > _LARGE_BYTES:
+                continue
+            if self.used + size > self.memory:
+                self.older, self.used = dict(self), 0
+                self.clear()
+            self[key] = value
+            self.used += size
 
 
 class _Powers:
@@ -93,7 +104,10 @@ class TextBlock:
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
             np.cumsum(_BYTE_CODES[self.data] * up[: len(self.data)], out=self._sums[1:])
         _, down = _POWERS.of(len(self.data))
-        return (self._sums[ends] - self._sums[starts]) * down[starts]
+        hashes = (self._sums[ends] - self._sums[starts]) * down[starts]
+        for k in np.flatnonzero(ends - starts > _SUMMED_BYTES):
+            hashes[k] = xxhash.xxh64_intdigest(self.data[starts[k] : ends[k]])
+        return hashes
 
     def code_points(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Characters in each stretch of bytes."""

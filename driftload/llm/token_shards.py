@@ -143,9 +143,9 @@ class WordEncoder:
         size = self._tokenizer.get_vocab_size()
         self.width = 2 if size <= 1 << 16 else 4
         self._id_bytes = [i.to_bytes(self.width, "little") for i in range(size)]
-        self._of_letters = Memo(self._encode_plain, limit=600_000)
-        self._of_marks = Memo(self._encode)
-        self._of_word = Memo(self._by_parts, limit=600_000)
+        self._of_letters = Memo(self._encode_plain, memory=96 << 20)
+        self._of_marks = Memo(self._encode, memory=16 << 20)
+        self._of_word = Memo(self._by_parts, memory=96 << 20)
 
     def _encode(self, part: str) -> bytes:
         return b"".join([self._id_bytes[i] for i in self._tokenizer.encode(part, add_special_tokens=False).ids])
@@ -159,9 +159,10 @@ class WordEncoder:
     def _by_parts(self, word: bytes) -> bytes:
         word = word.decode()
         letters = word.rstrip(_MARKS)
-        if not letters.isalpha():
+        # Lower case may end in a mark that belongs with the punctuation behind it, so only plain letters are cut off.
+        if not letters.isalpha() or not _is_plain(letters):
             return self._encode(word)
-        ids = self._of_letters[letters.lower()] if _is_plain(letters) else self._encode(letters)
+        ids = self._of_letters[letters.lower()]
         return ids + self._of_marks[word[len(letters) :]] if len(letters) < len(word) else ids
 
     def __call__(self, text: str) -> bytes:

@@ -10,6 +10,7 @@ trust is blocked.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from .work import stored
 
 DAMPING = 0.85
-ROUNDS = 12
-#: Rounds between two writes of the ranks; bounds the plan's size.
-ROUNDS_PER_WRITE = 4
+#: Share of an average seed's trust or distrust that a host must receive at once for it to count; about 45 links in a chain.
+SMALLEST = 1e-4
+#: Rounds whose ranks are added up together; bounds the plan's size.
+ROUNDS_PER_SUM = 8
 #: A host is blocked when its distrust is more than this many times its trust.
 MAX_DISTRUST = 1.0
 
@@ -97,18 +99,26 @@ def host_ranks(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     start = hosts.select(
         "host", (F.coalesce("trust", none) / trusted).alias("trust"), (F.coalesce("distrust", none) / blocked).alias("distrust")
     )
-    start = ranks = stored(start, "ranks")
-    if flows.isEmpty():
-        return ranks
-    for done in range(1, ROUNDS + 1):
-        received = ranks.join(flows, "host").groupBy(F.col("to").alias("host")).agg(
-            F.sum(F.col("trust") * F.col("t")).alias("t"), F.sum(F.col("distrust") * F.col("d")).alias("d")
+    # What each host starts with moves on, weaker with every link, until too little is left anywhere.
+    seeded = seeds.agg(F.count(F.when(F.col("trust") > 0, 1)), F.count(F.when(F.col("distrust") > 0, 1))).first()
+    least_trust, least_distrust = (SMALLEST / max(n, 1) for n in seeded)
+    moving = stored(start.select("host", *(((1 - DAMPING) * F.col(kind)).alias(kind) for kind in ("trust", "distrust"))), "ranks")
+    gathered = [moving]
+    while not moving.isEmpty() and not flows.isEmpty():
+        passed = moving.join(flows, "host").groupBy(F.col("to").alias("host")).agg(
+            (DAMPING * F.sum(F.col("trust") * F.col("t"))).alias("trust"), (DAMPING * F.sum(F.col("distrust") * F.col("d"))).alias("distrust")
         )
-        passed = lambda kind, got: ((1 - DAMPING) * F.col(kind) + DAMPING * F.coalesce(got, none)).alias(kind)
-        ranks = start.join(received, "host", "left").select("host", passed("trust", "t"), passed("distrust", "d"))
-        if done % ROUNDS_PER_WRITE == 0:
-            ranks = stored(ranks, "ranks")
-    return ranks
+        kept = lambda kind, least: F.when(F.col(kind) >= least, F.col(kind)).otherwise(0.0).alias(kind)
+        passed = passed.select("host", kept("trust", least_trust), kept("distrust", least_distrust))
+        moving = stored(passed.where("trust > 0 or distrust > 0"), "ranks")
+        gathered.append(moving)
+        if len(gathered) == ROUNDS_PER_SUM:
+            gathered = [stored(_summed(gathered), "ranks")]
+    return _summed(gathered)
+
+
+def _summed(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
 
 
 def judge_urls(

@@ -1,6 +1,7 @@
 """URL verdicts, web archives and main-text extraction."""
 
 import hashlib
+import random
 
 import pytest
 
@@ -47,6 +48,45 @@ def test_a_subdomain_links_to_the_closest_known_host_above(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages(spark, rows), RULES).collect()} == {"block"}
 
 
+def plain_ranks(edges, seeds, backwards):
+    """Personalised PageRank by repeated full passes."""
+    total = sum(seeds.values())
+    start = {host: weight / total for host, weight in seeds.items()}
+    links = [(b, a, n) if backwards else (a, b, n) for a, b, n in edges]
+    out = {}
+    for a, _, n in links:
+        out[a] = out.get(a, 0) + n
+    ranks = start
+    for _ in range(300):
+        passed = {}
+        for a, b, n in links:
+            passed[b] = passed.get(b, 0) + 0.85 * ranks.get(a, 0) * n / out[a]
+        ranks = {host: 0.15 * start.get(host, 0) + passed.get(host, 0) for host in {*start, *passed}}
+    return ranks
+
+
+def test_ranks_match_plain_page_rank(spark):
+    rng = random.Random(6)
+    edges = {(f"h{rng.randrange(12)}", f"h{rng.randrange(12)}"): rng.randint(1, 3) for _ in range(25)}
+    edges = [(a, b, n) for (a, b), n in edges.items() if a != b]
+    trusted, blocked = {"h0": 2.0, "h1": 1.0}, {"h5": 1.0, "alone": 3.0}
+    seeds = [(host, trusted.get(host, 0.0), blocked.get(host, 0.0)) for host in {*trusted, *blocked}]
+    got = url_filter.host_ranks(
+        spark.createDataFrame(seeds, "host string, trust double, distrust double"),
+        spark.createDataFrame(edges, "source string, target string, links long"),
+    ).collect()
+    trust, distrust = plain_ranks(edges, trusted, False), plain_ranks(edges, blocked, True)
+    for r in got:
+        assert r.trust == pytest.approx(trust.get(r.host, 0), abs=1e-3) and r.distrust == pytest.approx(distrust.get(r.host, 0), abs=1e-3)
+
+
+def test_distrust_reaches_far_up_a_chain(spark):
+    rows = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">x</a>') for i in range(29)]
+    rows += [(29, "http://h29.net/", '<a href="http://bad.com/de/">x</a>'), (30, "http://bad.com/de/", None), (31, "http://free.net/", None)]
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages(spark, rows), RULES).collect()}
+    assert got == {i: "allow" if i == 31 else "block" for i in range(32)}
+
+
 def test_archive_gives_back_every_page(spark, tmp_path):
     long = "<p>é" * 600
     rows = [(i, f"http://h{i % 7}.example.org/{i}", f"<p>{i}" * 300) for i in range(1200)]

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from driftload.llm import byte_bpe, repetition, token_shards
-from rows import documents, odd_documents
+from rows import documents, odd_documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -42,11 +43,47 @@ def test_repetition_counts_match_a_plain_count(spark):
 def test_repetition_rules_keep_prose_and_drop_spam(spark):
     prose = " ".join(f"word{i}" for i in range(60))
     docs = documents(spark, [prose, "buy now " * 50, prose.replace(" ", "%%% "), "too short", None])
-    assert [r.doc_id for r in repetition.keep_passing(docs).collect()] == [1]
+    assert [r.doc_id for r in repetition.keep_passing(docs).collect()] == [1, 3]
     assert repetition.keep_passing(docs).columns == docs.columns
     assert repetition.repetition_report(docs.limit(0)).collect() == []
 
 
+def plain_verdict(text):
+    """Whether repeated lines and n-grams leave a text below every limit."""
+    words = WORD.findall(text)
+    chars = max(sum(map(len, words)), 1)
+    lines = [line for line in text.split("\n") if WORD.search(line)]
+    copied = sum(len("".join(WORD.findall(line))) for i, line in enumerate(lines) if line in lines[:i])
+    covered = {}
+    for n in {8, *repetition.MAX_NGRAM_COVERAGE}:
+        grams = Counter(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
+        covered[n] = {i + k for i in range(len(words) - n + 1) if grams[tuple(words[i : i + n])] > 1 for k in range(n)}
+    return (
+        len(words) >= 20 and 100 * len(covered[8]) <= 30 * len(words) and copied / chars <= repetition.MAX_LINE_COVERAGE
+        and all(sum(len(words[i]) for i in covered[n]) / chars <= limit for n, limit in repetition.MAX_NGRAM_COVERAGE.items())
+    )
+
+
+def test_repetition_verdicts_match_a_plain_count(spark):
+    rng = random.Random(8)
+    base = [prose(rng, rng.randint(15, 60)) for _ in range(12)]
+    texts = [" ".join(rng.choices(base, k=rng.randint(1, 4))) for _ in range(60)] + ["\n".join(rng.choices(base, k=5)) for _ in range(40)]
+    docs = odd_documents(spark).unionByName(documents(spark, texts, 500))
+    got = sorted((str(r.doc_id), r.kept) for r in repetition.repetition_report(docs).collect())
+    assert got == sorted((str(r.doc_id), plain_verdict(r.text or "")) for r in docs.collect())
+    assert {kept for _, kept in got} == {True, False}
+
+
+def test_regular_patterns_are_not_taken_for_equal_lines(spark):
+    """Two made-up lines whose sums modulo a power of two are equal for every base."""
+    line = "a"
+    while len(line) < 4096:
+        line += line.translate(str.maketrans("ab", "ba"))
+    other = line.translate(str.maketrans("ab", "ba"))
+    (row,) = repetition.repetition_report(documents(spark, [f"{line}\n{other}\n{line}"])).collect()
+    assert row.n_dup_lines == 1
+
+
 def test_byte_bpe_ids_equal_those_of_the_reference_library_and_decode_to_the_text(spark):
     ranks = vocabulary("byte_bpe_50k.tiktoken")
     codec = byte_bpe.Codec(ranks)
@@ -85,6 +122,18 @@ def test_token_shards_hold_every_document_in_order(spark, tmp_path):
     assert found[0].ids[-1] == 2
 
 
+def test_any_characters_get_the_ids_of_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), token_shards.WordEncoder(vocabulary("word_bpe_49k.json").decode())
+    rng = random.Random(9)
+    letters = "aZİıßẞéÉΣςσŉǰΐ漢字かЖжـא😀́̇"
+    texts = ["BELEDİYESİ, ANKARA", "İ.", "ΑΣ, ΑΣ"]
+    texts += ["".join(rng.choices(letters + ".,!?'-\"()0 9 ", k=rng.randint(1, 12))) for _ in range(5000)]
+    for text in texts:
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, f"<u{encoder.width}")
+        assert encoder(text) == ids.tobytes(), text
+
+
 def test_token_shards_of_an_empty_table(spark, tmp_path):
     docs = odd_documents(spark).limit(0)
     shards = token_shards.write_shards(docs, str(tmp_path), vocabulary("word_bpe_49k.json").decode(), 2)
