@@ -179,3 +179,31 @@ r AS (SELECT season, season_type, team, count(*) AS games, count(*) FILTER (own
     CAST(sum(own) AS BIGINT) AS points_for, CAST(sum(other) AS BIGINT) AS points_against FROM t GROUP BY ALL)
 SELECT r.*, coalesce(n_plays, 0) AS n_plays, yards, epa_mean FROM r LEFT JOIN o USING (season, season_type, team)
 """
+
+GAME_DRIVES = """
+WITH p AS (SELECT *, CASE WHEN qtr <= 2 THEN 1 WHEN qtr <= 4 THEN 2 ELSE qtr END AS half FROM
+  (SELECT * FROM plays QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY updated_at DESC) = 1)
+  WHERE posteam IS NOT NULL),
+b AS (SELECT *, CASE WHEN lag(posteam) OVER w = posteam AND lag(half) OVER w = half THEN 0 ELSE 1 END AS begins
+  FROM p WINDOW w AS (PARTITION BY game_id ORDER BY play_id)),
+d AS (SELECT *, CAST(sum(begins) OVER (PARTITION BY game_id ORDER BY play_id) AS INTEGER) AS drive FROM b)
+SELECT game_id, drive, min(posteam) AS posteam, min(play_id) AS first_play_id, max(play_id) AS last_play_id,
+  count(*) AS n_plays, arg_min(yardline_100, play_id) FILTER (yardline_100 IS NOT NULL) AS start_yardline,
+  CAST(sum(yards_gained) AS BIGINT) AS yards, sum(epa) FILTER (NOT isnan(epa)) AS epa,
+  CAST(max(CASE WHEN touchdown = 1 THEN 1 ELSE 0 END) AS INTEGER) AS touchdown
+FROM d GROUP BY game_id, drive
+"""
+
+RESOLVE_SNAP_PLAYERS = r"""
+WITH i AS (SELECT pfr_player_id, count(*) AS n_rows FROM snap_counts GROUP BY 1),
+o AS (SELECT pfr_id, count(DISTINCT player_id) AS n, min(player_id) AS player_id FROM players WHERE pfr_id IS NOT NULL GROUP BY 1),
+f AS (SELECT DISTINCT s.pfr_player_id, p.player_id FROM snap_counts s JOIN players p ON p.pfr_id IS NULL
+  AND lower(trim(regexp_replace(s.player, '\s+', ' ', 'g'))) = lower(trim(regexp_replace(p.full_name, '\s+', ' ', 'g')))
+  AND lower(trim(regexp_replace(s.position, '\s+', ' ', 'g'))) = lower(trim(regexp_replace(p.position, '\s+', ' ', 'g')))
+  WHERE s.pfr_player_id NOT IN (SELECT pfr_id FROM o)),
+m AS (SELECT pfr_player_id, player_id FROM f QUALIFY count(*) OVER (PARTITION BY pfr_player_id) = 1
+  AND count(*) OVER (PARTITION BY player_id) = 1)
+SELECT i.pfr_player_id, CASE WHEN o.n = 1 THEN o.player_id ELSE m.player_id END AS player_id,
+  CASE WHEN o.n = 1 THEN 'id' WHEN m.player_id IS NOT NULL THEN 'name' ELSE 'none' END AS matched_by, n_rows
+FROM i LEFT JOIN o ON i.pfr_player_id = o.pfr_id LEFT JOIN m ON i.pfr_player_id = m.pfr_player_id
+"""

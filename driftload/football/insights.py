@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.latest import latest_by_key
@@ -158,3 +158,56 @@ def broken_references(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("n").alias("n_rows"), F.sum(F.when(broken, F.col("n"))).alias("n_broken"), F.count_if(broken).alias("n_broken_values")
     )
     return spark.createDataFrame(references, names).join(counted, reference, "left").na.fill(0)
+
+
+def game_drives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row for each drive: a team's unbroken run of plays within a half, numbered in each game.
+
+    Plays count in their latest version.  A game has a few hundred plays, so
+    grouping by game leaves no large group.
+    """
+    plays = latest_by_key(source(spark, source_dir, "plays"), PLAY_KEY, "updated_at").where("posteam IS NOT NULL")
+    in_order = Window.partitionBy("game_id").orderBy("play_id")
+    side = F.struct("posteam", F.when(F.col("qtr") <= 2, 1).when(F.col("qtr") <= 4, 2).otherwise(F.col("qtr")).alias("half"))
+    begins = F.when(F.lag("side").over(in_order).eqNullSafe(F.col("side")), 0).otherwise(1)
+    drives = plays.withColumn("side", side).withColumn("begins", begins).withColumn("drive", F.sum("begins").over(in_order))
+    return drives.groupBy("game_id", F.col("drive").cast("int").alias("drive")).agg(
+        F.first("posteam").alias("posteam"),
+        F.min("play_id").alias("first_play_id"),
+        F.max("play_id").alias("last_play_id"),
+        F.count(F.lit(1)).alias("n_plays"),
+        F.min_by("yardline_100", F.when(F.col("yardline_100").isNotNull(), F.col("play_id"))).alias("start_yardline"),
+        F.sum("yards_gained").alias("yards"),
+        F.sum(_number("epa")).alias("epa"),
+        F.max(F.when(F.col("touchdown") == 1, 1).otherwise(0)).alias("touchdown"),
+    )
+
+
+def _plain(name: str) -> Column:
+    """Text in lower case, without white space at its ends and with single spaces inside."""
+    return F.lower(F.trim(F.regexp_replace(F.col(name), r"\s+", " ")))
+
+
+def resolve_snap_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The registry player behind each player id of the snap counts, and whether the id or the name tells.
+
+    A name counts only where no player has the id, and only if it leads to one
+    player without an id of their own and that player to no other id.
+    """
+    players, snaps = source(spark, source_dir, "players"), source(spark, source_dir, "snap_counts")
+    ids = snaps.groupBy("pfr_player_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    owners = players.where("pfr_id IS NOT NULL").groupBy(F.col("pfr_id").alias("pfr_player_id")).agg(
+        F.min("player_id").alias("owner"), F.max("player_id").alias("other_owner")
+    )
+    named = snaps.select("pfr_player_id", _plain("player").alias("name"), _plain("position").alias("place")).distinct()
+    free = players.where("pfr_id IS NULL").select("player_id", _plain("full_name").alias("name"), _plain("position").alias("place"))
+    pairs = named.join(owners, "pfr_player_id", "left_anti").join(free, ["name", "place"]).select("pfr_player_id", "player_id").distinct()
+    one = lambda group, member: pairs.groupBy(group).agg(F.min(member).alias(member), F.max(member).alias("last")).where(f"{member} = last")
+    by_name = one("pfr_player_id", "player_id").select("pfr_player_id", F.col("player_id").alias("namesake"))
+    alone = one("player_id", "pfr_player_id").select(F.col("player_id").alias("namesake"))
+    by_name = by_name.join(alone, "namesake", "left_semi")
+    by_id = F.when(F.col("owner") == F.col("other_owner"), F.col("owner"))
+    player = F.coalesce(by_id, "namesake")
+    how = F.when(by_id.isNotNull(), "id").when(F.col("namesake").isNotNull(), "name").otherwise("none")
+    found = ids.join(owners, "pfr_player_id", "left").join(by_name, "pfr_player_id", "left")
+    return found.select("pfr_player_id", player.alias("player_id"), how.alias("matched_by"), "n_rows")

@@ -10,6 +10,7 @@ batch type into table type          verdict              expression
 same type                           ``same``             unchanged
 untyped all-NULL column             ``null``             typed NULL
 integer/float into wider numeric    ``cast``             ``cast``
+double/decimal into float           ``cast``             range check, cast
 wider integer into narrower         ``cast_checked``     range check, cast
 float/decimal into integer          ``round_half_even``  ``bround``, cast
 number/boolean into text            ``to_text``          ``cast(string)``
@@ -103,6 +104,11 @@ def convert(column: Column, batch: T.DataType, target: T.DataType, name: str) ->
         raise TypeError(
             f"column {name!r}: {sql_type_name(batch)} cannot be stored as {sql_type_name(target)}"
         )
+    if verdict == "cast" and isinstance(target, T.FloatType) and isinstance(batch, (T.DoubleType, T.DecimalType)):
+        value = column.cast("double")
+        finite = F.abs(value) < F.lit(float("inf"))
+        lost = finite & (F.abs(column.cast(target)) == F.lit(float("inf")))
+        return F.when(lost, _out_of_range(column, target, name)).otherwise(column.cast(target))
     if verdict in ("cast", "to_text"):
         return column.cast(target)
     if verdict == "round_half_even":
@@ -118,8 +124,9 @@ def convert(column: Column, batch: T.DataType, target: T.DataType, name: str) ->
 def _checked(column: Column, target: T.DataType, name: str) -> Column:
     low, high = _INTEGRAL_BOUNDS[type(target)]
     in_range = column.isNull() | column.between(F.lit(low), F.lit(high))
-    failure = F.raise_error(
-        F.concat(F.lit(f"value out of range for {sql_type_name(target)} column {name}: "),
-                 column.cast("string"))
-    )
-    return F.when(in_range, column.cast(target)).otherwise(failure.cast(target))
+    return F.when(in_range, column.cast(target)).otherwise(_out_of_range(column, target, name))
+
+
+def _out_of_range(column: Column, target: T.DataType, name: str) -> Column:
+    text = F.lit(f"value out of range for {sql_type_name(target)} column {name}: ")
+    return F.raise_error(F.concat(text, column.cast("string"))).cast(target)

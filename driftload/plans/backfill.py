@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from ..functions.stamp import run_timestamp
-from ..operators.conform import conform
-from ..operators.schema import fold_schemas, folded_struct
-from ..sinks.tables import TableStore
+from ..operators.conform import conform, union_schema
+from ..operators.schema import check_case_collisions, fold_schemas, folded_struct
+from ..sinks.tables import SeasonFiles, TableStore, season_label
 from .errors import LoadError
 from .refresh import prepare_batch
 
@@ -23,24 +25,20 @@ def append_season(
     stage: bool = True,
     season: int | None = None,
     first_seasons: Mapping[str, int] | None = None,
+    run_ts: datetime | None = None,
 ) -> int:
     """Append one prepared batch to an existing table, evolving its schema.
 
-    With ``stage`` the batch is written to the staging table first and
-    appended from there, so the source is read once and the append reads
-    finished files; an empty one only adds its columns.  ``season`` says the batch holds only that season, so
-    it is written as a static partition.  ``first_seasons`` names the season
-    that brought each column.  Returns rows appended.
+    The batch is written once, apart from the table's data, and becomes part of
+    the table when it is complete.  With ``stage`` the staging table shows it
+    afterwards.  ``season`` says the batch holds only that season.
+    ``first_seasons`` names the season that brought each column.  Returns rows
+    appended.
     """
-    if stage:
-        store.validate(table, batch.schema)
-        staged = store.stage(table, batch)
-        if store.staged_rows[table]:
-            store.append_evolving(table, staged, season, first_seasons)
-        else:
-            store.add_columns(table, batch.schema, first_seasons)
-        return store.staged_rows[table]
-    store.append_evolving(table, batch, season, first_seasons)
+    store.append_evolving(table, batch, season, first_seasons, run_ts)
+    if stage and run_ts:
+        seasons = [season] if season is not None else [s for s in store.appended_seasons[table] if s is not None]
+        store.show_staged(table, batch.columns, seasons, run_ts)
     return store.appended_rows[table]
 
 
@@ -70,16 +68,65 @@ def backfill_seasons(
     for season, df in sorted(batches, key=lambda b: b[0]):
         try:
             batch = prepare_batch(df, run_ts, downcast)
-            brought = dict.fromkeys(batch.columns, season)
+            brought, only = dict.fromkeys(batch.columns, season), season if single_season else None
             if not store.exists(table):
-                written[season] = store.create_seasonal(table, batch, season_col, brought)
+                written[season] = store.create_seasonal(table, batch, season_col, brought, run_ts, only)
             else:
-                written[season] = append_season(store, table, batch, stage, season if single_season else None, brought)
+                written[season] = append_season(store, table, batch, stage, only, brought, run_ts)
         except Exception as exc:
             raise LoadError(dataset or table, season, exc) from exc
     return written
 
 
+@dataclass(frozen=True)
+class SplitSeasons:
+    """A season range written once and not yet part of its table."""
+
+    table: str
+    season_col: str
+    schema: T.StructType
+    files: SeasonFiles
+
+
+def split_seasons(
+    store: TableStore, table: str, rows: DataFrame, run_ts: datetime, season_col: str = "season", downcast: bool = False
+) -> SplitSeasons:
+    """Write the rows of many seasons in one pass over their source, each season to its own folder.
+
+    The table does not change until :func:`publish_seasons`.
+    """
+    batch = prepare_batch(rows, run_ts, downcast)
+    if store.exists(table):
+        store.validate(table, batch.schema)
+        shaped = conform(batch, store.evolved_schema(table, batch.schema), store.case_sensitive)
+    else:
+        check_case_collisions(batch.schema)
+        shaped = conform(batch, union_schema([batch.schema], store.case_sensitive), store.case_sensitive)
+    return SplitSeasons(table, season_col, batch.schema, store.write_seasons(table, shaped, season_col))
+
+
+def publish_seasons(store: TableStore, split: SplitSeasons, seasons: Iterable[int], run_ts: datetime) -> dict[int, int]:
+    """Make written seasons part of the table in ascending order, each committed on its own.
+
+    The first one creates the table if it is absent.  No season is read or
+    written again.  Returns rows per season.
+    """
+    table, written, staged = split.table, {}, []
+    for season in sorted(seasons):
+        brought = dict.fromkeys(split.schema.names, season)
+        if not written and not store.exists(table):
+            store.define_seasonal(table, union_schema([split.schema], store.case_sensitive), split.season_col, brought)
+        else:
+            if not staged:
+                store.add_columns(table, split.schema, brought)
+            staged = [season]
+        store.publish(table, split.files, [season], run_ts)
+        written[season] = split.files.rows.get(season_label(season), 0)
+    if staged:
+        store.show_staged(table, split.schema.names, staged, run_ts)
+    return written
+
+
 def fold_batches(
     batches: Sequence[tuple[int, DataFrame]], case_sensitive: bool = False
 ) -> tuple[DataFrame, dict[str, int]]:
@@ -122,8 +169,8 @@ def backfill_one_pass(
             prepared = [(s, prepare_batch(df, run_ts, downcast)) for s, df in batches]
             rows, brought = fold_batches(prepared, store.case_sensitive)
         if not store.exists(table):
-            return store.create_seasonal(table, rows, season_col, brought)
-        store.append_evolving(table, rows, first_seasons=brought)
+            return store.create_seasonal(table, rows, season_col, brought, run_ts)
+        store.append_evolving(table, rows, None, brought, run_ts)
         return store.appended_rows[table]
     except Exception as exc:
         raise LoadError(dataset or table, None, exc) from exc

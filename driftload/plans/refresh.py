@@ -35,6 +35,7 @@ def full_refresh(
     rows written.
     """
     try:
-        return store.replace_snapshot(table, prepare_batch(source, run_timestamp(run_ts), downcast))
+        run_ts = run_timestamp(run_ts)
+        return store.replace_snapshot(table, prepare_batch(source, run_ts, downcast), run_ts)
     except Exception as exc:
         raise LoadError(dataset or table, None, exc) from exc

@@ -3,23 +3,25 @@
 Layout under a namespace (a catalog database):
 
 * **Seasonal tables** are external Parquet tables partitioned by season.
-  The first batch creates them; later batches add columns with one
-  ``ALTER TABLE ... ADD COLUMNS`` and append by name with ``insertInto``.
-  Dynamic partition overwrite is stored as a table option, so replacing
-  seasons rewrites only those seasons' folders.
+  Every batch is written once, to a folder of its own with one folder for each
+  season, and only then published: a season new to the table gets its folder
+  as partition location, a replaced season's location moves to the new folder,
+  and rows for a season that is there already have their files moved beside
+  the others.  Later batches add columns with one ``ALTER TABLE``.
 * **Snapshot tables** are catalog views over an immutable, versioned
   Parquet folder.  A refresh writes a new version, then repoints the view
   with one ``CREATE OR REPLACE VIEW``: readers see the old rows or the new
   ones, never an empty or missing table, and a failed refresh leaves the
   old version in place.  Earlier versions are kept.
-* **Staging tables** live in ``<namespace>_staging`` and hold the last
-  staged batch.  Each stage writes a fresh folder; folders staged earlier
-  in the same run are removed once superseded.
-
-Every table keeps a small metadata record beside its data
-(``<table>/_meta``) with its kind, schema, current folder and the season that
-brought each column, so a new session can register the namespace again from
-storage alone (:func:`reopen_namespace`).
+* **Staging tables** live in ``<namespace>_staging`` and show the last
+  staged batch.
+
+Every table has a small record beside its data (``<table>/_meta``) with its
+kind, schema, the folder of each season, the season that brought each column and
+the loads that each season holds.  Writing the record is the moment at which a
+change counts.  The catalog follows, and a session that finds a record ahead of
+its catalog catches up (:func:`reopen_namespace`).  So a stop at any step leaves each
+season whole, as it was or as it is to be.
 """
 
 from __future__ import annotations
@@ -29,13 +31,15 @@ import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.names import fold, qualified, quote
+from ..functions.stamp import STAMP_COLUMN
 from ..functions.types import sql_type_name
 from ..operators.conform import conform
 from ..operators.schema import (
@@ -45,8 +49,10 @@ from ..operators.schema import (
     schema_diff,
     storable_type,
 )
+from .storage import Storage
 
-DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+#: Spark's name for the folder of rows without a season.
+NO_SEASON = "__HIVE_DEFAULT_PARTITION__"
 ORDER_PROPERTY = "driftload.column_order"
 
 
@@ -64,6 +70,23 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
+@dataclass(frozen=True)
+class SeasonFiles:
+    """Rows written once, with a folder for each season; no table reads them before they are published."""
+
+    folders: dict[str, str]
+    rows: dict[str, int]
+
+    @property
+    def total(self) -> int:
+        return sum(self.rows.values())
+
+
+def season_label(season) -> str:
+    """How records and folders name a season."""
+    return NO_SEASON if season is None else str(season)
+
+
 @dataclass
 class Namespace:
     """A target namespace and its staging twin, ``<name>_staging``.
@@ -95,9 +118,13 @@ class TableStore:
     def __init__(self, spark: SparkSession, namespace: Namespace):
         self.spark = spark
         self.ns = namespace
+        self.files = Storage(spark)
         self._staged_this_run: dict[str, list[str]] = {}
+        self._own_folders: set[str] = set()
+        self._superseded: dict[tuple[str, str], list[str]] = {}
         self.staged_rows: dict[str, int] = {}
         self.appended_rows: dict[str, int] = {}
+        self.appended_seasons: dict[str, list[str | None]] = {}
         self._partitions: dict[str, list[str]] = {}
 
     # -- namespaces ------------------------------------------------------
@@ -175,30 +202,20 @@ class TableStore:
     def case_sensitive(self) -> bool:
         return self.spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
 
-    # -- metadata beside the data ----------------------------------------
+    # -- the record beside the data ---------------------------------------
 
-    def _write_meta(
-        self,
-        table: str,
-        kind: str,
-        schema: T.StructType,
-        partition_by: list[str],
-        current: str,
-        order: list[str] | None = None,
-        first_seasons: Mapping[str, int] | None = None,
-    ) -> None:
-        record = json.dumps(
-            {
-                "kind": kind,
-                "schema": schema.json(),
-                "partition_by": partition_by,
-                "current": current,
-                "order": order,
-                "first_seasons": dict(first_seasons or {}),
-            }
-        )
-        path = f"{self.table_path(table)}/_meta/{_version_name()}"
-        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(path)
+    def record(self, table: str) -> dict:
+        """The table's latest record; empty for a table that has none."""
+        return _latest_record(self.files, self.table_path(table))
+
+    def _note(self, table: str, **changes) -> dict:
+        """Write the record anew with these changes, which count from then on."""
+        record = {**self.record(table), **changes}
+        folder = f"{self.table_path(table)}/_meta"
+        last = [name for name in self.files.names(folder) if name.endswith(".json")][-1:]
+        number = int(last[0].removesuffix(".json")) + 1 if last else 1
+        self.files.write(f"{folder}/{number:012d}.json", json.dumps(record))
+        return record
 
     def column_history(self) -> DataFrame:
         """Columns of the namespace's seasonal tables and the season that brought each.
@@ -208,7 +225,7 @@ class TableStore:
         came with a batch of no one season, such as an upsert.
         """
         rows = []
-        for table, meta in sorted(_records(self.spark, self.database_path(self.ns.name)).items()):
+        for table, meta in _records(self.files, self.database_path(self.ns.name)).items():
             if meta["kind"] == "seasonal":
                 first = meta.get("first_seasons", {})
                 fields = T.StructType.fromJson(json.loads(meta["schema"])).fields
@@ -219,8 +236,119 @@ class TableStore:
 
     # -- seasonal tables -------------------------------------------------
 
+    def write_seasons(self, table: str, batch: DataFrame, season_col: str, season: int | None = None) -> SeasonFiles:
+        """Write a batch beside the table's data, each season to a folder of its own.
+
+        One job without a shuffle: each task writes the seasons it holds, so a
+        large season is spread over many tasks.  With ``season``, which every row
+        must belong to, tasks need no sort by season.
+        """
+        path = f"{self.table_path(table)}/{_version_name()}"
+        self._own_folders.add(path)
+        counted, rows = _counted(batch)
+        try:
+            if season is None:
+                counted.write.partitionBy(season_col).parquet(path)
+            else:
+                folder = f"{path}/{season_col}={season}"
+                counted.drop(F.col(quote(season_col))).write.parquet(folder)
+        except Exception:
+            self.files.remove(path)
+            raise
+        folders = {unquote(name.partition("=")[2]): f"{path}/{name}" for name in self.files.names(path) if "=" in name}
+        if len(folders) <= 1:
+            counts = dict.fromkeys(folders, rows())
+        else:
+            written = self.spark.read.schema(batch.schema).parquet(path)
+            counts = {season_label(r[0]): r[1] for r in written.groupBy(F.col(quote(season_col))).count().collect()}
+        return SeasonFiles({label: folder for label, folder in folders.items() if counts.get(label)}, counts)
+
+    def written_rows(self, files: SeasonFiles, schema: T.StructType) -> DataFrame:
+        """The rows of written seasons, published or not."""
+        if not files.folders:
+            return self.spark.createDataFrame([], schema)
+        root = next(iter(files.folders.values())).rpartition("/")[0]
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*files.folders.values())
+
+    def discard(self, files: SeasonFiles, keep: list = ()) -> None:
+        """Delete written seasons that are not to be published."""
+        kept = set(map(season_label, keep))
+        for label, folder in files.folders.items():
+            if label not in kept:
+                self.files.remove(folder)
+
+    def define_seasonal(
+        self, table: str, schema: T.StructType, season_col: str, first_seasons: Mapping[str, int] | None = None
+    ) -> None:
+        """Create an empty season-partitioned table with these columns."""
+        data = [f for f in schema.fields if f.name != season_col]
+        stored = T.StructType([T.StructField(f.name, f.dataType) for f in [*data, schema[season_col]]])
+        self._note(
+            table, kind="seasonal", schema=stored.json(), partition_by=[season_col], current=self.table_path(table),
+            order=schema.names, first_seasons=dict(first_seasons or {}), seasons={}, loads={}, moves=[],
+        )
+        _register(self.spark, self.fq(table), self.record(table))
+        self._partitions[table] = [season_col]
+
+    def publish(
+        self,
+        table: str,
+        files: SeasonFiles,
+        seasons: list | None = None,
+        stamp: datetime | None = None,
+        replace: bool = False,
+    ) -> None:
+        """Make written seasons part of the table (of ``seasons`` only those), together and at once.
+
+        Rows join those that a season has; with ``replace`` they take their
+        place, and each of ``seasons`` that was not written becomes empty.
+        ``stamp`` notes the load that these seasons, empty ones too, now hold.
+        """
+        self._finish_moves(table)
+        record, (season_col,) = self.record(table), self._partition_columns(table)
+        held, wanted = record["seasons"], [*files.folders] if seasons is None else [season_label(s) for s in seasons]
+        written = {label: files.folders[label] for label in wanted if label in files.folders}
+        placed = {label: folder for label, folder in written.items() if replace or label not in held}
+        moves = [[folder, held[label]] for label, folder in written.items() if label not in placed]
+        gone = [label for label in wanted if replace and label in held and label not in written]
+        loads = {k: list(v) for k, v in record["loads"].items()}
+        for label in wanted if stamp else []:
+            loads[label] = ([] if replace else loads.get(label, [])) + [stamp.isoformat()]
+        self._note(
+            table, seasons={**{k: v for k, v in held.items() if k not in gone}, **placed}, loads=loads, moves=moves
+        )
+        _place_seasons(self.spark, self.fq(table), season_col, {k: v for k, v in placed.items() if k not in held})
+        for label in placed.keys() & held.keys():
+            where = _partition(season_col, label)
+            self.spark.sql(f"ALTER TABLE {self.fq(table)} {where} SET LOCATION {_sql_string(placed[label])}")
+        for label in gone:
+            self.spark.sql(f"ALTER TABLE {self.fq(table)} DROP IF EXISTS {_partition(season_col, label)}")
+        if moves:
+            self._finish_moves(table)
+        self.spark.catalog.refreshTable(self.fq(table))
+        for label in (placed.keys() & held.keys()) | set(gone):
+            self._supersede(table, label, held[label])
+
+    def _finish_moves(self, table: str) -> None:
+        for source, target in self.record(table).get("moves", []):
+            self.files.move_files(source, target)
+
+    def _supersede(self, table: str, label: str, folder: str) -> None:
+        """Delete what this run wrote for a season and replaced, but for the last such folder, which readers may be at."""
+        if folder.rpartition("/")[0] in self._own_folders:
+            earlier = self._superseded.setdefault((table, label), [])
+            earlier.append(folder)
+            if len(earlier) > 1:
+                self.files.remove(earlier.pop(0))
+
     def create_seasonal(
-        self, table: str, batch: DataFrame, season_col: str, first_seasons: Mapping[str, int] | None = None
+        self,
+        table: str,
+        batch: DataFrame,
+        season_col: str,
+        first_seasons: Mapping[str, int] | None = None,
+        stamp: datetime | None = None,
+        season: int | None = None,
     ) -> int:
         """Create a season-partitioned table from its first batch; returns rows written.
 
@@ -228,20 +356,11 @@ class TableStore:
         ``first_seasons`` names the season that brought each column.
         """
         check_case_collisions(batch.schema)
-        path = self.table_path(table)
-        batch, rows = _counted(_storable(batch))
-        (
-            batch.write.format("parquet")
-            .partitionBy(season_col)
-            .options(**DYNAMIC)
-            .option("path", path)
-            .saveAsTable(self.fq(table))
-        )
-        order = list(batch.columns)
-        self._partitions[table] = [season_col]
-        self._set_column_order(table, order)
-        self._write_meta(table, "seasonal", self.schema(table), [season_col], path, order, first_seasons)
-        return rows()
+        batch = _storable(batch)
+        files = self.write_seasons(table, batch, season_col, season)
+        self.define_seasonal(table, batch.schema, season_col, first_seasons)
+        self.publish(table, files, None if season is None else [season], stamp)
+        return files.total
 
     def validate(self, table: str, batch: T.StructType) -> None:
         """Reject a batch before anything changes: colliding names or types that cannot convert."""
@@ -267,14 +386,16 @@ class TableStore:
         self.spark.catalog.refreshTable(self.fq(table))
         order = _merge_order(order, batch.names, [c.name for c in new])
         self._set_column_order(table, order)
-        partition_by = self._partition_columns(table)
-        earlier = _records(self.spark, self.database_path(self.ns.name), table).get(table, {}).get("first_seasons", {})
         brought = {c.name: first_seasons[c.name] for c in new if c.name in (first_seasons or {})}
-        self._write_meta(
-            table, "seasonal", self.schema(table), partition_by, self.table_path(table), order, {**earlier, **brought}
-        )
+        earlier = self.record(table).get("first_seasons", {})
+        self._note(table, schema=self.schema(table).json(), order=order, first_seasons={**earlier, **brought})
         return [c.name for c in new]
 
+    def evolved_schema(self, table: str, batch: T.StructType) -> T.StructType:
+        """The stored schema as it will be once the batch's new columns are added."""
+        new = schema_diff(batch, self.schema(table), self.case_sensitive)
+        return T.StructType(self.schema(table).fields + [T.StructField(c.name, storable_type(c.data_type)) for c in new])
+
     def _partition_columns(self, table: str) -> list[str]:
         """Partition columns of a table; they never change, so they are looked up once."""
         if table not in self._partitions:
@@ -282,86 +403,79 @@ class TableStore:
             self._partitions[table] = [c.name for c in cols if c.isPartition]
         return self._partitions[table]
 
-    def insert_by_name(
-        self,
-        table: str,
-        batch: DataFrame,
-        overwrite: bool = False,
-        partition_value: int | None = None,
-    ) -> None:
-        """Append (or, with ``overwrite``, replace the seasons present in) the
-        batch, matching columns by name after conforming them to the table.
-
-        With ``partition_value`` the whole batch belongs to that one season
-        and is written as a static partition: the writer then needs no sort
-        by season before writing, which matters when a season is large.
-        """
-        target = self.schema(table)
-        shaped, rows = _counted(conform(batch, target, self.case_sensitive))
-        parts = self._partition_columns(table) if partition_value is not None else []
-        if len(parts) != 1:
-            shaped.write.insertInto(self.fq(table), overwrite=overwrite)
-            self.appended_rows[table] = rows()
-            return
-        data_cols = [f.name for f in target.fields if f.name != parts[0]]
-        view = f"driftload_batch_{uuid.uuid4().hex[:8]}"
-        shaped.select(*[F.col(quote(c)) for c in data_cols]).createOrReplaceTempView(view)
-        verb = "OVERWRITE TABLE" if overwrite else "INTO"
-        try:
-            self.spark.sql(
-                f"INSERT {verb} {self.fq(table)} PARTITION ({quote(parts[0])} = {int(partition_value)}) "
-                f"SELECT {', '.join(quote(c) for c in data_cols)} FROM {quote(view)}"
-            )
-        finally:
-            self.spark.catalog.dropTempView(view)
-        self.appended_rows[table] = rows()
-
     def append_evolving(
         self,
         table: str,
         batch: DataFrame,
         season: int | None = None,
         first_seasons: Mapping[str, int] | None = None,
+        stamp: datetime | None = None,
     ) -> list[str]:
-        """Validate, add new columns, then append by name.  Returns added columns.
+        """Append a batch by name, adding its new columns.  Returns the added columns.
 
-        Validation runs before the table changes; the column change and the
-        append are separate steps, as in any catalog without multi-statement
-        transactions, so a failed append leaves the added columns.  Pass
-        ``season`` when every row of the batch belongs to that season.
+        The batch is checked, converted to the table's types and written
+        before anything about the table changes, so a failure leaves it as it
+        was.  Pass ``season`` when every row belongs to that season.
         """
         self.validate(table, batch.schema)
+        (season_col,) = self._partition_columns(table)
+        shaped = conform(batch, self.evolved_schema(table, batch.schema), self.case_sensitive)
+        files = self.write_seasons(table, shaped, season_col, season)
         added = self.add_columns(table, batch.schema, first_seasons)
-        self.insert_by_name(table, batch, partition_value=season)
+        self.publish(table, files, None if season is None else [season], stamp)
+        self.appended_rows[table] = files.total
+        self.appended_seasons[table] = [None if label == NO_SEASON else label for label in files.folders]
         return added
 
+    def replace_seasons(self, table: str, batch: DataFrame, seasons: list, stamp: datetime | None = None) -> int:
+        """Replace all rows of ``seasons`` with those of the batch, which may read the table; returns rows written.
+
+        Each season changes at once; the others are untouched.  A season without
+        rows in the batch becomes empty.
+        """
+        self.validate(table, batch.schema)
+        (season_col,) = self._partition_columns(table)
+        shaped = conform(batch, self.evolved_schema(table, batch.schema), self.case_sensitive)
+        files = self.write_seasons(table, shaped, season_col)
+        others = sorted(files.folders.keys() - {season_label(s) for s in seasons})
+        if others:
+            self.discard(files)
+            raise SchemaError(f"batch for {table} holds rows of other seasons: {', '.join(others)}")
+        self.add_columns(table, batch.schema, dict.fromkeys(batch.columns, seasons[0]) if len(seasons) == 1 else None)
+        self.publish(table, files, seasons, stamp, replace=True)
+        return files.total
+
     def replace_season(self, table: str, season_col: str, season: int, batch: DataFrame) -> None:
         """Replace one season's stored rows with ``batch``; other seasons are untouched.
 
-        The batch is staged first, so it never reads the folder being replaced.
         A batch that holds rows of another season, or of none, is rejected.
         """
-        self.validate(table, batch.schema)
-        staged = self.stage(table, batch)
-        for name in staged.columns:
-            if fold(name) == fold(season_col) and not staged.where(~F.col(quote(name)).eqNullSafe(F.lit(season))).isEmpty():
-                raise SchemaError(f"batch for season {season} of {table} holds rows of other seasons")
-        self.add_columns(table, batch.schema, dict.fromkeys(batch.columns, season))
-        target = self.schema(table)
-        data_cols = [f for f in target.fields if fold(f.name) != fold(season_col)]
-        shaped = conform(staged, T.StructType(data_cols), self.case_sensitive)
-        view = f"driftload_replace_{uuid.uuid4().hex[:8]}"
-        shaped.createOrReplaceTempView(view)
-        try:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.fq(table)} PARTITION ({quote(season_col)} = {int(season)}) "
-                f"SELECT {', '.join(quote(f.name) for f in data_cols)} FROM {quote(view)}"
-            )
-        finally:
-            self.spark.catalog.dropTempView(view)
+        if fold(season_col) not in map(fold, batch.columns):
+            batch = batch.withColumn(season_col, F.lit(season))
+        self.replace_seasons(table, batch, [season])
 
     # -- staging ---------------------------------------------------------
 
+    def show_staged(self, table: str, columns: list[str], seasons: list[int], stamp: datetime) -> None:
+        """Let the staging table show the rows that the load ``stamp`` brought to these seasons of the table.
+
+        Their files were written apart and then became the table's own, so
+        they are not kept twice.
+        """
+        name, (season_col,) = self.fq(table, staging=True), self._partition_columns(table)
+        self._drop_other(table, "VIEW", staging=True)
+        chosen = ", ".join(map(quote, columns))
+        among = ", ".join(str(int(season)) for season in seasons) or "NULL"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {name} AS SELECT {chosen} FROM {self.fq(table)} WHERE {quote(season_col)} IN ({among}) "
+            f"AND {quote(STAMP_COLUMN)} = timestamp_micros({_micros(stamp)})"
+        )
+
+    def _drop_other(self, table: str, kind: str, staging: bool = False) -> None:
+        """Drop a view that is to become a table, or the other way round; an external table's files stay."""
+        if self.exists(table, staging) and (self._kind(table, staging) == "VIEW") != (kind == "VIEW"):
+            self.spark.sql(f"DROP {'TABLE' if kind == 'VIEW' else 'VIEW'} {self.fq(table, staging)}")
+
     def stage(self, table: str, batch: DataFrame) -> DataFrame:
         """Write the batch as ``<namespace>_staging.<table>`` and return its files read back.
 
@@ -372,6 +486,7 @@ class TableStore:
         path = f"{self.table_path(table, staging=True)}/{_version_name()}"
         untyped = {f.name: F.lit(None) for f in batch.schema.fields if isinstance(f.dataType, T.NullType)}
         batch, rows = _counted(_storable(batch))
+        self._drop_other(table, "TABLE", staging=True)
         (
             batch
             .write.format("parquet")
@@ -381,7 +496,7 @@ class TableStore:
         )
         earlier = self._staged_this_run.setdefault(table, [])
         for old in earlier:
-            _remove_own_folder(self.spark, old)
+            self.files.remove(old)
         earlier[:] = [path]
         self.staged_rows[table] = rows()
         # The version folder itself, so a later stage of the same table may
@@ -391,32 +506,60 @@ class TableStore:
 
     # -- snapshots -------------------------------------------------------
 
-    def replace_snapshot(self, table: str, batch: DataFrame) -> int:
+    def write_snapshot(self, table: str, batch: DataFrame) -> tuple[str, T.StructType, int]:
+        """Write a snapshot to a new version folder that nothing reads yet; returns the folder, its schema and rows."""
+        check_case_collisions(batch.schema)
+        path = f"{self.table_path(table)}/{_version_name()}"
+        batch, rows = _counted(_storable(batch))
+        try:
+            batch.write.parquet(path)
+        except Exception:
+            self.files.remove(path)
+            raise
+        return path, batch.schema, rows()
+
+    def replace_snapshot(self, table: str, batch: DataFrame, stamp: datetime | None = None) -> int:
         """Replace a table's rows and columns with the batch; returns rows written.
 
         The batch is written to a new version folder first; only when that
         succeeds is the view repointed, in one catalog statement.
         """
-        check_case_collisions(batch.schema)
-        path = f"{self.table_path(table)}/{_version_name()}"
-        _storable(batch).write.format("parquet").save(path)
-        written = self.spark.read.parquet(path)
-        n = written.count()
-        name = self.fq(table)
-        if self.exists(table) and self._kind(table) != "VIEW":
-            # An earlier table of this name becomes a view over the new version;
-            # the old table is external, so its files stay where they are.
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
-        self.record_view(table, written.schema, path)
-        return n
-
-    def record_view(self, table: str, schema: T.StructType, path: str, columns: list[str] | None = None) -> None:
+        path, schema, rows = self.write_snapshot(table, batch)
+        self.publish_snapshot(table, path, schema, stamp)
+        return rows
+
+    def publish_snapshot(self, table: str, path: str, schema: T.StructType, stamp: datetime | None = None) -> None:
+        """Let the table show the snapshot written at ``path``."""
+        # An earlier table of this name becomes a view over the new version.
+        self._drop_other(table, "VIEW")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.fq(table)} AS SELECT * FROM parquet.`{path}`")
+        self.record_view(table, schema, path, stamp=stamp)
+
+    def record_view(
+        self, table: str, schema: T.StructType, path: str, columns: list[str] | None = None, stamp: datetime | None = None
+    ) -> None:
         """Note that ``table`` is a view over ``path``, so that a later session can find it again."""
-        self._write_meta(table, "snapshot", schema, [], path, columns)
+        loads = {"": [stamp.isoformat()]} if stamp else {}
+        self._note(table, kind="snapshot", schema=schema.json(), partition_by=[], current=path, order=columns, loads=loads)
+
+    def _kind(self, table: str, staging: bool = False) -> str:
+        return self.spark.catalog.getTable(f"{self.ns.staging if staging else self.ns.name}.{table}").tableType
+
 
-    def _kind(self, table: str) -> str:
-        return self.spark.catalog.getTable(f"{self.ns.name}.{table}").tableType
+def _micros(stamp: datetime) -> int:
+    return round(stamp.timestamp() * 1_000_000)
+
+
+def _partition(season_col: str, label: str) -> str:
+    value = "NULL" if label == NO_SEASON else label if label.lstrip("-").isdigit() else _sql_string(label)
+    return f"PARTITION ({quote(season_col)} = {value})"
+
+
+def _place_seasons(spark: SparkSession, fq: str, season_col: str, folders: Mapping[str, str]) -> None:
+    """Add seasons at their folders, all in one statement."""
+    places = " ".join(f"{_partition(season_col, label)} LOCATION {_sql_string(folder)}" for label, folder in folders.items())
+    if places:
+        spark.sql(f"ALTER TABLE {fq} ADD IF NOT EXISTS {places}")
 
 
 def _sql_string(text: str) -> str:
@@ -453,31 +596,31 @@ def _storable(df: DataFrame) -> DataFrame:
     )
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run wrote and no longer needs (a superseded staging batch)."""
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        return
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+def _latest_record(files: Storage, table_path: str) -> dict:
+    names = [name for name in files.names(f"{table_path}/_meta") if name.endswith(".json")]
+    return json.loads(files.read(f"{table_path}/_meta/{names[-1]}")) if names else {}
 
 
-def _records(spark: SparkSession, storage: str, table: str = "*") -> dict[str, dict]:
-    """The latest metadata record of each table (or of one) stored under a database folder."""
-    try:
-        metas = spark.read.text(f"{storage}/{table}/_meta/*")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return {}  # no metadata record yet
-    parts = F.split(F.col("_metadata.file_path"), "/")
-    latest = (
-        metas.select(F.element_at(parts, -4).alias("table"), F.element_at(parts, -2).alias("version"), "value")
-        .groupBy("table")
-        .agg(F.max_by("value", "version").alias("value"))
+def _records(files: Storage, storage: str) -> dict[str, dict]:
+    """The latest record of each table stored under a database folder."""
+    records = {name: _latest_record(files, f"{storage}/{name}") for name in files.names(storage)}
+    return {name: record for name, record in records.items() if record}
+
+
+def _register(spark: SparkSession, fq: str, record: dict) -> None:
+    """Create the catalog's entry for a recorded table."""
+    if record["kind"] == "snapshot":
+        columns = ", ".join(map(quote, record.get("order") or [])) or "*"
+        spark.sql(f"CREATE OR REPLACE VIEW {fq} AS SELECT {columns} FROM parquet.`{record['current']}`")
+        return
+    (season_col,) = record["partition_by"]
+    schema = T.StructType.fromJson(json.loads(record["schema"]))
+    spark.sql(
+        f"CREATE TABLE {fq} ({_ddl(schema)}) USING parquet PARTITIONED BY ({quote(season_col)}) "
+        f"LOCATION {_sql_string(record['current'])} "
+        f"TBLPROPERTIES ('{ORDER_PROPERTY}' = {_sql_string(json.dumps(record['order']))})"
     )
-    return {r["table"]: json.loads(r["value"]) for r in latest.collect()}
+    _place_seasons(spark, fq, season_col, record["seasons"])
 
 
 def reopen_namespace(spark: SparkSession, name: str, storage: str) -> list[str]:
@@ -485,35 +628,16 @@ def reopen_namespace(spark: SparkSession, name: str, storage: str) -> list[str]:
     folder) as database ``name``, as a new session must after the catalog
     that loaded them is gone.
 
-    Reads each table's latest metadata record, recreates seasonal tables
-    over their folders and recovers their partitions, and points snapshot
-    views at their current version.  Returns the tables registered.
+    Follows each table's latest record: seasons are put at their folders, file
+    moves that a stop cut short are finished, and snapshot views show
+    their current version.  Returns the tables registered.
     """
-    storage = storage.rstrip("/")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} LOCATION '{storage}'")
-    done = []
-    for table, meta in sorted(_records(spark, storage).items()):
-        schema = T.StructType.fromJson(json.loads(meta["schema"]))
-        fq = qualified(name, table)
-        if spark.catalog.tableExists(fq):
-            done.append(table)
-            continue
-        if meta["kind"] == "snapshot":
-            columns = ", ".join(map(quote, meta.get("order") or [])) or "*"
-            spark.sql(f"CREATE OR REPLACE VIEW {fq} AS SELECT {columns} FROM parquet.`{meta['current']}`")
-        else:
-            parts_sql = ", ".join(quote(c) for c in meta["partition_by"])
-            spark.sql(
-                f"CREATE TABLE {fq} ({_ddl(schema)}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') "
-                + (f"PARTITIONED BY ({parts_sql}) " if parts_sql else "")
-                + f"LOCATION '{meta['current']}'"
-            )
-            if parts_sql:
-                spark.catalog.recoverPartitions(fq)
-            if meta.get("order"):
-                spark.sql(
-                    f"ALTER TABLE {fq} SET TBLPROPERTIES ('{ORDER_PROPERTY}' = {_sql_string(json.dumps(meta['order']))})"
-                )
-        done.append(table)
-    return done
+    storage, files = storage.rstrip("/"), Storage(spark)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} LOCATION {_sql_string(storage)}")
+    records = _records(files, storage)
+    for table, record in records.items():
+        for source, target in record.get("moves") or []:
+            files.move_files(source, target)
+        if not spark.catalog.tableExists(qualified(name, table)):
+            _register(spark, qualified(name, table), record)
+    return list(records)

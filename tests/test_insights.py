@@ -9,7 +9,7 @@ from oracle import duck, rows_equal
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-@pytest.mark.parametrize("name", ["player_week_panel", "team_season_summary"])
+@pytest.mark.parametrize("name", ["player_week_panel", "team_season_summary", "game_drives", "resolve_snap_players"])
 def test_matches_reference_sql(spark, request, name, folder):
     source_dir = request.getfixturevalue(folder)
     ok, msg = rows_equal(getattr(insights, name)(spark, source_dir), duck(source_dir), getattr(sql, name.upper()))
