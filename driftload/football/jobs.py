@@ -34,7 +34,7 @@ from ..sinks.tables import Namespace, TableStore, reopen_namespace
 from ..sources.catalog import catalog_selection_frame, resolve_catalog, specs_from_catalog
 from ..sources.scans import season_batches, season_range, snapshot
 from ..sources.spec import DEFAULT_YEARS, DatasetSpec, variant_filter
-from ..streaming.append import publish_stream_table, source_stream, stream_append
+from ..streaming.append import source_stream, stream_append
 from ..streaming.latest import stream_latest, stream_latest_counted
 from .stats import season_totals
 
@@ -409,19 +409,29 @@ def update_all_datasets(
     """
     loaded = Namespace.fresh(spark)
     run_1 = run(spark, source_dir, loaded, first, run_ts=first_ts)
+    later = in_a_later_session(spark, loaded)
+    run_2 = run(spark, source_dir, later, second, run_ts=second_ts)
+    return rows_by_run(spark, later, [l.spec for l in run_2.loads], [run_1.run_ts, run_2.run_ts])
+
+
+def in_a_later_session(spark: SparkSession, loaded: Namespace) -> Namespace:
+    """The namespace registered once more from its storage, as a session finds it that did not load it."""
     later = Namespace(f"{loaded.name}_later", loaded.location)
     reopen_namespace(spark, later.name, TableStore(spark, loaded).database_path(loaded.name))
-    run_2 = run(spark, source_dir, later, second, run_ts=second_ts)
-    store = TableStore(spark, later)
-    parts = []
-    for l in run_2.loads:
-        season = F.col(quote(l.spec.season_name)) if l.spec.seasonal else F.lit(None)
-        written_by = F.when(F.col("_date_loaded") == F.lit(run_1.run_ts), 1).when(F.col("_date_loaded") == F.lit(run_2.run_ts), 2)
+    return later
+
+
+def rows_by_run(spark: SparkSession, namespace: Namespace, loaded: list[DatasetSpec], stamps: list[datetime]) -> DataFrame:
+    """Rows per table, season (NULL for snapshots) and run; run n is the one with the n-th stamp."""
+    store, parts = TableStore(spark, namespace), []
+    for s in loaded:
+        season = F.col(quote(s.season_name)) if s.seasonal else F.lit(None)
+        run_of = reduce(lambda found, n: found.when(F.col("_date_loaded") == F.lit(stamps[n]), n + 1), range(len(stamps)), F)
         parts.append(
-            store.read(l.spec.table)
-            .groupBy(season.cast("int").alias("season"), written_by.alias("run"))
+            store.read(s.table)
+            .groupBy(season.cast("int").alias("season"), run_of.alias("run"))
             .agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(F.lit(l.spec.table).alias("table_name"), "season", "run", "n_rows")
+            .select(F.lit(s.table).alias("table_name"), "season", "run", "n_rows")
         )
     return reduce(DataFrame.unionByName, parts)
 
@@ -487,7 +497,7 @@ def stream_season_append(spark, source_dir, target=None, run_ts=None, max_files_
     stream = source_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
     query = stream_append(stream, store, "pbp", run_ts)
     query.awaitTermination()
-    return publish_stream_table(store, "pbp", stream.columns + ["_date_loaded"])
+    return store.read("pbp")
 
 
 def stream_plays_latest(spark, source_dir, target=None, max_files_per_trigger=None) -> DataFrame:

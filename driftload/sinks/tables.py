@@ -208,14 +208,11 @@ class TableStore:
         """The table's latest record; empty for a table that has none."""
         return _latest_record(self.files, self.table_path(table))
 
-    def _note(self, table: str, **changes) -> dict:
+    def _note(self, table: str, record: dict | None = None, **changes) -> None:
         """Write the record anew with these changes, which count from then on."""
-        record = {**self.record(table), **changes}
-        folder = f"{self.table_path(table)}/_meta"
-        last = [name for name in self.files.names(folder) if name.endswith(".json")][-1:]
-        number = int(last[0].removesuffix(".json")) + 1 if last else 1
-        self.files.write(f"{folder}/{number:012d}.json", json.dumps(record))
-        return record
+        record = self.record(table) if record is None else record
+        record = {**record, **changes, "number": record.get("number", 0) + 1}
+        self.files.write(f"{self.table_path(table)}/_meta/{record['number']:012d}.json", json.dumps(record))
 
     def column_history(self) -> DataFrame:
         """Columns of the namespace's seasonal tables and the season that brought each.
@@ -297,15 +294,17 @@ class TableStore:
         seasons: list | None = None,
         stamp: datetime | None = None,
         replace: bool = False,
+        progress: tuple[str, int] | None = None,
     ) -> None:
         """Make written seasons part of the table (of ``seasons`` only those), together and at once.
 
         Rows join those that a season has; with ``replace`` they take their
         place, and each of ``seasons`` that was not written becomes empty.
-        ``stamp`` notes the load that these seasons, empty ones too, now hold.
+        ``stamp`` notes the load that these seasons, empty ones too, now hold,
+        and ``progress`` the stream and increment that brought them.
         """
-        self._finish_moves(table)
         record, (season_col,) = self.record(table), self._partition_columns(table)
+        self._move(record["moves"])
         held, wanted = record["seasons"], [*files.folders] if seasons is None else [season_label(s) for s in seasons]
         written = {label: files.folders[label] for label in wanted if label in files.folders}
         placed = {label: folder for label, folder in written.items() if replace or label not in held}
@@ -315,7 +314,8 @@ class TableStore:
         for label in wanted if stamp else []:
             loads[label] = ([] if replace else loads.get(label, [])) + [stamp.isoformat()]
         self._note(
-            table, seasons={**{k: v for k, v in held.items() if k not in gone}, **placed}, loads=loads, moves=moves
+            table, record, seasons={**{k: v for k, v in held.items() if k not in gone}, **placed}, loads=loads, moves=moves,
+            streams={**record.get("streams", {}), **dict([progress] if progress else [])},
         )
         _place_seasons(self.spark, self.fq(table), season_col, {k: v for k, v in placed.items() if k not in held})
         for label in placed.keys() & held.keys():
@@ -324,13 +324,13 @@ class TableStore:
         for label in gone:
             self.spark.sql(f"ALTER TABLE {self.fq(table)} DROP IF EXISTS {_partition(season_col, label)}")
         if moves:
-            self._finish_moves(table)
-        self.spark.catalog.refreshTable(self.fq(table))
+            self._move(moves)
+            self.spark.catalog.refreshTable(self.fq(table))
         for label in (placed.keys() & held.keys()) | set(gone):
             self._supersede(table, label, held[label])
 
-    def _finish_moves(self, table: str) -> None:
-        for source, target in self.record(table).get("moves", []):
+    def _move(self, moves: list[list[str]]) -> None:
+        for source, target in moves:
             self.files.move_files(source, target)
 
     def _supersede(self, table: str, label: str, folder: str) -> None:
@@ -410,19 +410,21 @@ class TableStore:
         season: int | None = None,
         first_seasons: Mapping[str, int] | None = None,
         stamp: datetime | None = None,
+        progress: tuple[str, int] | None = None,
     ) -> list[str]:
         """Append a batch by name, adding its new columns.  Returns the added columns.
 
         The batch is checked, converted to the table's types and written
         before anything about the table changes, so a failure leaves it as it
-        was.  Pass ``season`` when every row belongs to that season.
+        was.  Pass ``season`` when every row belongs to that season, and
+        ``progress`` for an increment of a stream.
         """
         self.validate(table, batch.schema)
         (season_col,) = self._partition_columns(table)
         shaped = conform(batch, self.evolved_schema(table, batch.schema), self.case_sensitive)
         files = self.write_seasons(table, shaped, season_col, season)
         added = self.add_columns(table, batch.schema, first_seasons)
-        self.publish(table, files, None if season is None else [season], stamp)
+        self.publish(table, files, None if season is None else [season], stamp, progress=progress)
         self.appended_rows[table] = files.total
         self.appended_seasons[table] = [None if label == NO_SEASON else label for label in files.folders]
         return added

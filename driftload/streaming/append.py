@@ -1,21 +1,21 @@
 """Streaming ingest: stamp rows as they arrive and append them to a season-partitioned table.
 
-The sink is Spark's file sink, whose commit log makes every micro-batch
-land exactly once: a restart from the checkpoint neither loses nor repeats
-rows, and files of an interrupted attempt are never read.  The table is
-published as a catalog view over the sink folder, which Spark reads
-through that commit log.
+The table is the same kind that season loads write, so bulk loads and streams
+can take turns.  With the rows of an increment the table's record notes the
+stream and the increment's number, in one step.  An increment that Spark hands
+over again after a stop is therefore known and left out: each lands exactly once.
 """
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.names import quote
 from ..functions.stamp import run_timestamp
+from ..operators.conform import union_schema
 from ..plans.refresh import prepare_batch
 from ..sinks.tables import TableStore
 
@@ -35,39 +35,25 @@ def stream_append(
     available_now: bool = True,
     checkpoint: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream that normalises, stamps and appends ``stream`` into ``table``.
+    """Start a stream that normalises, stamps and appends ``stream`` into ``table``, which is created if absent.
 
     With ``available_now`` the query processes what has arrived and stops;
-    otherwise it runs until stopped.  :func:`publish_stream_table` then makes
-    the rows readable as a table.
+    otherwise it runs until stopped.
     """
     store.ensure_namespaces(staging=False)
-    rows = prepare_batch(stream, run_timestamp(run_ts), downcast)
-    path = store.table_path(table)
-    writer = (
-        rows.writeStream.format("parquet")
-        .partitionBy(season_col)
-        .option("path", path)
-        .option("checkpointLocation", checkpoint or checkpoint_path(store, table, "append"))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    return query
-
-
-def publish_stream_table(store: TableStore, table: str, columns: list[str] | None = None) -> DataFrame:
-    """Expose the sink folder as ``<namespace>.<table>`` and return it.
-
-    ``columns`` gives the view's column order (the stream's own order);
-    the folder's partition column would otherwise come last.  Later
-    sessions find the table again.
-    """
-    path = store.table_path(table)
-    select = ", ".join(quote(c) for c in columns) if columns else "*"
-    store.spark.sql(f"CREATE OR REPLACE VIEW {store.fq(table)} AS SELECT {select} FROM parquet.`{path}`")
-    published = store.spark.table(store.fq(table))
-    store.record_view(table, published.schema, path, columns)
-    return published
+    run_ts, checkpoint = run_timestamp(run_ts), checkpoint or checkpoint_path(store, table, "append")
+    if not store.exists(table):
+        columns = union_schema([prepare_batch(stream, run_ts, downcast).schema], store.case_sensitive)
+        store.define_seasonal(table, columns, season_col)
+
+    def append(batch: DataFrame, number: int) -> None:
+        # The stream's own name, which Spark keeps with its checkpoint.
+        name = json.loads(store.files.read(f"{checkpoint}/metadata"))["id"]
+        if number > store.record(table).get("streams", {}).get(name, -1):
+            store.append_evolving(table, prepare_batch(batch, run_ts, downcast), stamp=run_ts, progress=(name, number))
+
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def source_stream(spark, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from driftload import LoadError, Namespace, TableStore, backfill_one_pass, backfill_seasons, reopen_namespace
 from driftload.operators.latest import latest_by_key
 from driftload.plans.history import refresh_with_history
-from driftload.streaming import checkpoint_path, publish_stream_table, source_stream, stream_append, stream_latest_counted
+from driftload.streaming import checkpoint_path, source_stream, stream_append, stream_latest_counted
 
 MONTHS = [datetime(2024, month, 1, tzinfo=timezone.utc) for month in range(1, 6)]
 
@@ -90,11 +90,7 @@ def test_a_counted_stream_survives_restarts_and_repeated_increments(spark, tmp_p
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(files)
         if i != 1:  # two files arrive between the first two runs
             run()
-    # Forget that the last increment was finished, as after a stop just before its end.
-    commits = checkpoint_path(store, "t", "latest").removeprefix("file:") + "/commits"
-    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
-    os.remove(f"{commits}/{last}")
-    os.remove(f"{commits}/.{last}.crc")
+    forget_last_commit(checkpoint_path(store, "t", "latest"))
     run()
     expected = latest_by_key(spark.read.parquet(files), ("id", "season"), "at", "n")
     key = lambda row: str(row)
@@ -102,16 +98,29 @@ def test_a_counted_stream_survives_restarts_and_repeated_increments(spark, tmp_p
     assert {r.id: r.n for r in expected.collect()} == {"a": 4, "b": 2, "c": 2, None: 1}
 
 
-def test_a_later_session_finds_a_streamed_table(spark, tmp_path):
+def forget_last_commit(checkpoint):
+    """As after a stop just before the end of the last increment."""
+    commits = checkpoint.removeprefix("file:") + "/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    os.remove(f"{commits}/{last}")
+    os.remove(f"{commits}/.{last}.crc")
+
+
+def test_streams_and_season_loads_fill_one_table(spark, tmp_path):
     store = new_store(spark)
+    backfill_seasons(store, "t", [(2000, spark.createDataFrame([(2000, 1)], "season int, id int"))], MONTHS[0])
     for season in (2001, 2002):
         spark.createDataFrame([(season, season + 1)], "season int, id int").write.mode("append").parquet(f"{tmp_path}/in")
         stream = source_stream(spark, f"{tmp_path}/in")
-        stream_append(stream, store, "t", MONTHS[0]).awaitTermination()
-        publish_stream_table(store, "t", [*stream.columns, "_date_loaded"])
-    spark.sql(f"DROP VIEW {store.fq('t')}")
+        stream_append(stream, store, "t", MONTHS[1]).awaitTermination()
+    forget_last_commit(checkpoint_path(store, "t", "append"))
+    stream_append(stream, store, "t", MONTHS[1]).awaitTermination()
+    spark.sql(f"DROP TABLE {store.fq('t')}")
     assert store.reopen() == ["t"]
-    assert sorted(tuple(r)[:2] for r in store.read("t").collect()) == [(2001, 2002), (2002, 2003)]
+    backfill_seasons(store, "t", [(2002, spark.createDataFrame([(2002, 5, "x")], "season int, id int, more string"))], MONTHS[2])
+    got = sorted((r.season, r.id, r._date_loaded.month) for r in store.read("t").collect())
+    months = [m.month for m in MONTHS]
+    assert got == [(2000, 1, months[0]), (2001, 2002, months[1]), (2002, 5, months[2]), (2002, 2003, months[1])]
 
 
 def test_a_row_without_a_time_is_the_earliest(spark):
