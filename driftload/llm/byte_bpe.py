@@ -81,7 +81,7 @@ class Codec:
         self._pretokens = regex.compile(pattern).findall
         # Most words come from their own memo, so the pre-tokens behind them need little memory.
         self._of_pretoken = Memo(lambda token: _packed(self._encode(_as_characters(token.encode()))), memory=16 << 20)
-        self._of_word = Memo(lambda word: self._of_text(" " + word), memory=120 << 20)
+        self._of_word = Memo(lambda word: self._of_text(" " + word), memory=96 << 20)
 
     def learn(self, texts: list[str]) -> None:
         """Encode the pre-tokens that these texts have for the first time in one call, which is faster than one by one."""
@@ -115,22 +115,28 @@ def read_rank_file(path: str) -> bytes:
         return file.read()
 
 
+def _encoded(codec: Codec, texts: pa.Array) -> list[bytes]:
+    ids = []
+    for start in range(0, len(texts), LEARN_TEXTS):
+        some = [text or "" for text in texts.slice(start, LEARN_TEXTS).to_pylist()]
+        codec.learn(some)
+        ids += map(codec.encode, some)
+    return ids
+
+
+def _id_lists(ids: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
 def encode_text(text: Column, rank_file: bytes) -> Column:
     """The ids of each whole text as an array of integers; none for a null or empty text."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(rank_file)
-        ids = []
-        for start in range(0, len(texts), LEARN_TEXTS):
-            some = [text or "" for text in texts.slice(start, LEARN_TEXTS).to_pylist()]
-            codec.learn(some)
-            ids += map(codec.encode, some)
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        return _id_lists(_encoded(_codec(rank_file), texts))
 
-    # Spark computes a deterministic column anew wherever a later one uses it.
-    return encode.asNondeterministic()(text)
+    return encode(text)
 
 
 def decode_ids(ids: Column, rank_file: bytes) -> Column:
@@ -149,12 +155,30 @@ def encode_documents(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id",
     return docs.select(F.col(id_col), encode_text(F.col(text_col), rank_file).alias("ids"))
 
 
-def round_trip_digests(encoded: DataFrame, rank_file: bytes, id_col: str = "doc_id") -> DataFrame:
+def round_trip(text: Column, rank_file: bytes) -> Column:
+    """A struct of each whole text's ``ids`` and the bytes they are ``decoded`` to.
+
+    Both come from one pass; decoding a column of ids that is itself computed
+    would make Spark encode every text twice.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        codec = _codec(rank_file)
+        ids = _encoded(codec, texts)
+        decoded = pa.array([codec.decode(np.frombuffer(x, "<i4")) for x in ids], pa.binary())
+        return pa.StructArray.from_arrays([_id_lists(ids), decoded], ["ids", "decoded"])
+
+    return there_and_back(text)
+
+
+def round_trip_digests(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Number and SHA-256 of each document's ids, and SHA-256 of the bytes they decode to."""
-    ids = F.col("ids")
-    return encoded.select(
+    passed = docs.select(F.col(id_col), round_trip(F.col(text_col), rank_file).alias("passed"))
+    ids = F.col("passed.ids")
+    return passed.select(
         id_col,
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(ids, rank_file), 256).alias("decoded_sha256"),
+        F.sha2("passed.decoded", 256).alias("decoded_sha256"),
     )

@@ -35,7 +35,7 @@ def _vocabulary(name: str) -> bytes:
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document to byte-level BPE ids, decode them, and give the digests of both."""
     ranks = _vocabulary("byte_bpe_50k.tiktoken")
-    return byte_bpe.round_trip_digests(byte_bpe.encode_documents(_table(spark, sf_dir, "documents"), ranks), ranks)
+    return byte_bpe.round_trip_digests(_table(spark, sf_dir, "documents"), ranks)
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -96,8 +96,14 @@ def test_byte_bpe_ids_equal_those_of_the_reference_library_and_decode_to_the_tex
     assert sorted((bytes(r.text), r.ids) for r in rows) == sorted(
         ((r.text or "").encode(), plain.encode_ordinary(r.text or "")) for r in docs.collect()
     )
-    digests = {r.ids_sha256 for r in byte_bpe.round_trip_digests(encoded, ranks).collect()}
-    assert digests == {hashlib.sha256(" ".join(map(str, r.ids)).encode()).hexdigest() for r in rows}
+    report = byte_bpe.round_trip_digests(docs, ranks)
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    assert sorted((r.ids_sha256, r.decoded_sha256) for r in report.collect()) == sorted(
+        (digest(" ".join(map(str, r.ids)).encode()), digest(bytes(r.text))) for r in rows
+    )
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("there_and_back(") == 1
+    assert byte_bpe.round_trip_digests(docs.limit(0), ranks).collect() == []
 
 
 def test_token_shards_hold_every_document_in_order(spark, tmp_path):
