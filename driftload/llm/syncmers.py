@@ -21,6 +21,8 @@ INNER = 4
 ANCHORS = 64
 
 _POSITION_BITS = 32
+#: The highest long that a double can hold.
+_HIGHEST = 2.0**63 - 1024
 
 
 def _let(value: Column, body) -> Column:
@@ -28,12 +30,6 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _joined(parts: Column, step: int) -> Column:
-    """Hashes that join each part with the one ``step`` places behind; those without such a one drop out."""
-    later = F.slice(parts, step + 1, F.size(parts))
-    return F.slice(F.zip_with(parts, later, lambda a, b: F.xxhash64(a, b)), 1, F.greatest(F.size(parts) - step, F.lit(0)))
-
-
 def _hash(anchor: Column) -> Column:
     return F.shiftright(anchor, _POSITION_BITS)
 
@@ -42,17 +38,17 @@ def _position(anchor: Column) -> Column:
     return anchor.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
 
 
-def _smallest(smers: Column, kmers: Column, share: Column) -> Column:
-    """The first ``ANCHORS`` closed syncmers, repeated ones once, among that share of k-mers whose hashes are smallest."""
-    limit = share * 2.0**64 - 2.0**63
-    few = F.sort_array(F.filter(kmers, lambda x: x.cast("double") <= limit))
+def _closed(kmer: Column) -> Column:
+    smers = [F.xxhash64(F.substring(kmer, at + 1, INNER)) for at in range(INNER + 1)]
+    return F.least(smers[0], smers[-1]) <= F.least(*smers[1:-1])
 
-    def closed(x: Column) -> Column:
-        inner = [F.get(smers, _position(x).cast("int") + k) for k in range(INNER + 1)]
-        return F.least(inner[0], inner[-1]) <= F.least(*inner[1:-1])
 
+def _smallest(kmers: Column, hashed: Column, limit: Column) -> Column:
+    """The first ``ANCHORS`` closed syncmers, repeated ones once, among the k-mers hashed up to ``limit``."""
+    few = F.sort_array(F.filter(hashed, lambda x: x <= limit))
+    closed = F.filter(few, lambda x: _closed(F.get(kmers, _position(x).cast("int"))))
     first = lambda found: F.filter(found, lambda x, at: (at == 0) | (_hash(F.get(found, at - 1)) != _hash(x)))
-    return F.slice(_let(F.filter(few, closed), first), 1, ANCHORS)
+    return F.slice(_let(closed, first), 1, ANCHORS)
 
 
 def anchors(text: Column) -> Column:
@@ -63,21 +59,20 @@ def anchors(text: Column) -> Column:
     as empty.
     """
     text = F.coalesce(text, F.lit(""))
-    characters = F.transform(F.split(text, ""), lambda c: F.xxhash64(c))
-    smers = _let(_let(characters, lambda x: _joined(x, 1)), lambda x: _joined(x, INNER // 2))
     high = lambda x: F.shiftleft(F.shiftright(x, _POSITION_BITS), _POSITION_BITS)
-    kmers = lambda smers: F.transform(_joined(smers, INNER), lambda x, at: high(x).bitwiseOR(at.cast("bigint")))
+    hashed = lambda kmers: F.transform(kmers, lambda x, at: high(F.xxhash64(x)).bitwiseOR(at.cast("bigint")))
 
     def smallest(both: Column) -> Column:
-        search = lambda share: _smallest(both["smers"], both["kmers"], share)
+        search = lambda limit: _smallest(both["kmers"], both["hashed"], limit)
         # Few k-mers can be among the smallest; where those repeat too much, all of them are looked at.
-        likely = F.least(F.lit(1.0), F.lit(8.0 * ANCHORS) / F.size(both["kmers"]))
-        return _let(search(likely), lambda x: F.when((F.size(x) == ANCHORS) | (likely == 1.0), x).otherwise(search(F.lit(1.0))))
-
-    found = _let(_let(smers, lambda x: F.struct(x.alias("smers"), kmers(x).alias("kmers"))), smallest)
-    found = F.when(F.length(text) >= 2 * INNER, found).otherwise(F.array().cast("array<bigint>"))
-    whole = F.array(high(F.xxhash64(text)))
-    return _let(found, lambda x: F.when(F.size(x) > 0, x).otherwise(whole))
+        share = F.least(F.lit(1.0), F.lit(8.0 * ANCHORS) / F.greatest(F.size(both["kmers"]), F.lit(1)))
+        found = _let((share * _HIGHEST * 2 - _HIGHEST).cast("bigint"), search)
+        return _let(found, lambda x: F.when((F.size(x) == ANCHORS) | (share == 1.0), x).otherwise(search(F.lit(2**63 - 1))))
+
+    # The k-mer that begins at each character.
+    kmers = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{2 * INNER}}}))."))
+    found = _let(_let(kmers, lambda x: F.struct(x.alias("kmers"), hashed(x).alias("hashed"))), smallest)
+    return _let(found, lambda x: F.when(F.size(x) > 0, x).otherwise(F.array(high(F.xxhash64(text)))))
 
 
 def as_text(fingerprint: Column) -> Column:

@@ -55,23 +55,12 @@ def test_run_report_names_the_longest_run(spark):
     assert periodic_runs.run_report(docs.limit(0)).collect() == []
 
 
-def plain_syncmers(spark, text):
-    """Hashes of all closed syncmers, from substrings."""
-    grams = [text[i : i + 4] for i in range(len(text) - 3)]
-    rows = spark.createDataFrame([(g,) for g in grams], "g string").select(
-        F.xxhash64(F.xxhash64(F.xxhash64(F.substring("g", 1, 1)), F.xxhash64(F.substring("g", 2, 1))),
-                   F.xxhash64(F.xxhash64(F.substring("g", 3, 1)), F.xxhash64(F.substring("g", 4, 1))))
-    )
-    return grams, [r[0] for r in rows.collect()]
-
-
 def test_anchors_are_the_smallest_closed_syncmers(spark):
     text = prose(random.Random(2), 150) + " é漢😀 end"
-    _, smers = plain_syncmers(spark, text)
-    places = [i for i in range(len(smers) - 4) if min(smers[i], smers[i + 4]) <= min(smers[i + 1 : i + 4])]
-    pairs = spark.createDataFrame([(i, smers[i], smers[i + 4]) for i in places], "at long, a long, b long")
-    closed = sorted((r[1] >> 32, r[0]) for r in pairs.select("at", F.xxhash64("a", "b")).collect())
-    firsts = [next(group) for _, group in itertools.groupby(closed, key=lambda x: x[0])]
+    hashes = lambda strings: [r[0] for r in spark.createDataFrame([(x,) for x in strings], "x string").select(F.xxhash64("x")).collect()]
+    smers, kmers = (hashes(text[i : i + n] for i in range(len(text) - n + 1)) for n in (4, 8))
+    closed = [(kmer >> 32, i) for i, kmer in enumerate(kmers) if min(smers[i], smers[i + 4]) <= min(smers[i + 1 : i + 4])]
+    firsts = [next(group) for _, group in itertools.groupby(sorted(closed), key=lambda x: x[0])]
     (got,) = documents(spark, [text]).select(syncmers.anchors(F.col("text"))).first()
     assert [(x >> 32, x & 0xFFFFFFFF) for x in got] == firsts[: syncmers.ANCHORS]
 
