@@ -16,16 +16,25 @@ float/decimal into integer          ``round_half_even``  ``bround``, cast
 number/boolean into text            ``to_text``          ``cast(string)``
 date/timestamp into text            ``to_text``          ``cast(string)``
 date and timestamp kinds            ``cast``             ``cast``
+nested into nested of its kind      ``nested``           part by part
 text into number, boolean into num  ``error``            batch rejected
 ==================================  ===================  =================
+
+Inner fields of nested values follow the rules of columns: they match by name
+whatever their case, and fields that only the batch has join the table's type
+(:func:`merged_type`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .names import fold
+
 _INTEGRAL_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4}
 _INTEGRAL_BOUNDS = {
     T.ByteType: (-(2**7), 2**7 - 1),
@@ -58,12 +67,71 @@ def same_type(a: T.DataType, b: T.DataType) -> bool:
     return a == b or a.simpleString() == b.simpleString()
 
 
+def storable_type(dt: T.DataType) -> T.DataType:
+    """Type a new column is created with: untyped columns and inner fields become text."""
+    if isinstance(dt, T.NullType):
+        return T.StringType()
+    return _with_parts(dt, storable_type)
+
+
+def _with_parts(dt: T.DataType, change: Callable[[T.DataType], T.DataType]) -> T.DataType:
+    """A nested type whose parts are changed and may be NULL; any other type as it is."""
+    if isinstance(dt, T.StructType):
+        return T.StructType([T.StructField(f.name, change(f.dataType)) for f in dt.fields])
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(change(dt.elementType))
+    if isinstance(dt, T.MapType):
+        return T.MapType(change(dt.keyType), change(dt.valueType))
+    return dt
+
+
+def structs_in(dt: T.DataType) -> Iterator[T.StructType]:
+    """The type itself, if it has fields, and all structs inside it."""
+    if isinstance(dt, T.StructType):
+        yield dt
+        for f in dt.fields:
+            yield from structs_in(f.dataType)
+    elif isinstance(dt, T.ArrayType):
+        yield from structs_in(dt.elementType)
+    elif isinstance(dt, T.MapType):
+        yield from structs_in(dt.keyType)
+        yield from structs_in(dt.valueType)
+
+
+def merged_type(table: T.DataType, batch: T.DataType) -> T.DataType:
+    """The table's type, with inner fields that only the batch has behind its own."""
+    if isinstance(table, T.StructType) and isinstance(batch, T.StructType):
+        own, other = {fold(f.name) for f in table.fields}, {fold(f.name): f.dataType for f in batch.fields}
+        kept = [T.StructField(f.name, merged_type(f.dataType, other.get(fold(f.name), f.dataType))) for f in table.fields]
+        return T.StructType(kept + [T.StructField(f.name, storable_type(f.dataType)) for f in batch.fields if fold(f.name) not in own])
+    if isinstance(table, T.ArrayType) and isinstance(batch, T.ArrayType):
+        return T.ArrayType(merged_type(table.elementType, batch.elementType))
+    if isinstance(table, T.MapType) and isinstance(batch, T.MapType):
+        return T.MapType(merged_type(table.keyType, batch.keyType), merged_type(table.valueType, batch.valueType))
+    return table
+
+
+def _common_parts(batch: T.DataType, target: T.DataType) -> list[tuple[T.DataType, T.DataType]] | None:
+    """Types of the parts that two nested types of one kind share; None for other types."""
+    if isinstance(batch, T.StructType) and isinstance(target, T.StructType):
+        types = {fold(f.name): f.dataType for f in target.fields}
+        return [(f.dataType, types[fold(f.name)]) for f in batch.fields if fold(f.name) in types]
+    if isinstance(batch, T.ArrayType) and isinstance(target, T.ArrayType):
+        return [(batch.elementType, target.elementType)]
+    if isinstance(batch, T.MapType) and isinstance(target, T.MapType):
+        return [(batch.keyType, target.keyType), (batch.valueType, target.valueType)]
+    return None
+
+
 def conversion_verdict(batch: T.DataType, target: T.DataType) -> str:
     """Name how a value of type ``batch`` is stored in a column of type ``target``."""
     if same_type(batch, target):
         return "same"
     if isinstance(batch, T.NullType):
         return "null"
+    parts = _common_parts(batch, target)
+    if parts is not None:
+        return "error" if any(conversion_verdict(*pair) == "error" for pair in parts) else "nested"
     if isinstance(target, T.StringType):
         if isinstance(batch, (T.BooleanType, T.BinaryType)) or _is_numeric(batch):
             return "to_text"
@@ -104,6 +172,8 @@ def convert(column: Column, batch: T.DataType, target: T.DataType, name: str) ->
         raise TypeError(
             f"column {name!r}: {sql_type_name(batch)} cannot be stored as {sql_type_name(target)}"
         )
+    if verdict == "nested":
+        return _convert_parts(column, batch, target, name)
     if verdict == "cast" and isinstance(target, T.FloatType) and isinstance(batch, (T.DoubleType, T.DecimalType)):
         value = column.cast("double")
         finite = F.abs(value) < F.lit(float("inf"))
@@ -121,6 +191,23 @@ def convert(column: Column, batch: T.DataType, target: T.DataType, name: str) ->
     raise AssertionError(verdict)
 
 
+def _convert_parts(column: Column, batch: T.DataType, target: T.DataType, name: str) -> Column:
+    if isinstance(target, T.ArrayType):
+        return F.transform(column, lambda item: convert(item, batch.elementType, target.elementType, name))
+    if isinstance(target, T.MapType):
+        keyed = F.transform_keys(column, lambda key, _: convert(key, batch.keyType, target.keyType, name))
+        return F.transform_values(keyed, lambda _, value: convert(value, batch.valueType, target.valueType, name))
+    sources, fields = {fold(f.name): f for f in batch.fields}, []
+    for f in target.fields:
+        source = sources.get(fold(f.name))
+        if source is None:
+            value = F.lit(None).cast(f.dataType)
+        else:
+            value = convert(column.getField(source.name), source.dataType, f.dataType, f"{name}.{f.name}")
+        fields.append(value.alias(f.name))
+    return F.when(column.isNotNull(), F.struct(*fields))
+
+
 def _checked(column: Column, target: T.DataType, name: str) -> Column:
     low, high = _INTEGRAL_BOUNDS[type(target)]
     in_range = column.isNull() | column.between(F.lit(low), F.lit(high))

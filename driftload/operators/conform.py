@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.names import fold, quote
-from ..functions.types import convert
+from ..functions.types import convert, merged_type, storable_type
 
 
 def conform(df: DataFrame, target: T.StructType, case_sensitive: bool = False) -> DataFrame:
@@ -32,14 +32,15 @@ def conform(df: DataFrame, target: T.StructType, case_sensitive: bool = False) -
 
 
 def union_schema(schemas: Sequence[T.StructType], case_sensitive: bool = False) -> T.StructType:
-    """Union of column sets, in order of first appearance, the first type winning."""
+    """Union of column sets, in order of first appearance, the first type winning, inside nested columns too."""
     seen: dict[str, T.StructField] = {}
     for s in schemas:
         for f in s.fields:
             k = f.name if case_sensitive else fold(f.name)
             if k not in seen:
-                dt = T.StringType() if isinstance(f.dataType, T.NullType) else f.dataType
-                seen[k] = T.StructField(f.name, dt, True)
+                seen[k] = T.StructField(f.name, storable_type(f.dataType), True)
+            else:
+                seen[k] = T.StructField(seen[k].name, merged_type(seen[k].dataType, f.dataType), True)
     return T.StructType(list(seen.values()))
 
 

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
 from ..functions.names import fold
-from ..functions.types import conversion_verdict, same_type, sql_type_name
+from ..functions.types import conversion_verdict, merged_type, same_type, sql_type_name, storable_type, structs_in
 
 
 @dataclass(frozen=True)
@@ -81,8 +81,8 @@ def case_collisions(names: Iterable[str]) -> list[tuple[str, list[str]]]:
 
 
 def check_case_collisions(schema: T.StructType) -> None:
-    """Reject a batch whose column names collide when case is ignored."""
-    groups = case_collisions(schema.names)
+    """Reject a batch whose column names, or the field names of a struct in it, collide when case is ignored."""
+    groups = [group for struct in structs_in(schema) for group in case_collisions(struct.names)]
     if groups:
         detail = "; ".join(f"{k}: {', '.join(v)}" for k, v in groups)
         raise SchemaError(f"column names collide when case is ignored: {detail}")
@@ -112,16 +112,12 @@ def check_type_drift(batch: T.StructType, target: T.StructType, case_sensitive:
     return drift
 
 
-def storable_type(dt: T.DataType) -> T.DataType:
-    """Type a new column is created with: an untyped column becomes text."""
-    return T.StringType() if isinstance(dt, T.NullType) else dt
-
-
 def fold_schemas(batches: Sequence[tuple[int, T.StructType]], case_sensitive: bool = False) -> list[FoldedColumn]:
     """Fold season batch schemas, in season order, into the table schema.
 
     The first type seen for a column wins and columns never disappear,
-    exactly as a season-by-season load would leave the table.
+    exactly as a season-by-season load would leave the table.  Inner fields of
+    nested columns are folded alike.
     """
     seen: dict[str, FoldedColumn] = {}
     order: list[str] = []
@@ -131,6 +127,8 @@ def fold_schemas(batches: Sequence[tuple[int, T.StructType]], case_sensitive: bo
             if k not in seen:
                 seen[k] = FoldedColumn(f.name, storable_type(f.dataType), season)
                 order.append(k)
+            else:
+                seen[k] = replace(seen[k], data_type=merged_type(seen[k].data_type, f.dataType))
     return [seen[k] for k in order]
 
 

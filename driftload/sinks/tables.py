@@ -40,14 +40,13 @@ from pyspark.sql import types as T
 
 from ..functions.names import fold, qualified, quote
 from ..functions.stamp import STAMP_COLUMN
-from ..functions.types import sql_type_name
-from ..operators.conform import conform
+from ..functions.types import same_type, sql_type_name, storable_type
+from ..operators.conform import conform, union_schema
 from ..operators.schema import (
     SchemaError,
     check_case_collisions,
     check_type_drift,
     schema_diff,
-    storable_type,
 )
 from .storage import Storage
 
@@ -370,19 +369,23 @@ class TableStore:
     def add_columns(
         self, table: str, batch: T.StructType, first_seasons: Mapping[str, int] | None = None
     ) -> list[str]:
-        """Add the batch's new columns to the table, all in one statement.
+        """Add the batch's new columns to the table, all in one statement, and new inner fields to nested columns.
 
         Columns are added as nullable with the batch's types (an untyped
         column as STRING), in batch order; no data file is rewritten and old
         rows read NULL in them.  ``first_seasons`` names the season that
         brought each column.  Returns the added names.
         """
-        new = schema_diff(batch, self.schema(table), self.case_sensitive)
-        if not new:
+        new, evolved = schema_diff(batch, self.schema(table), self.case_sensitive), self.evolved_schema(table, batch)
+        wider = any(not same_type(f.dataType, evolved[f.name].dataType) for f in self.schema(table).fields)
+        if not new and not wider:
             return []
         order = self.column_order(table) or self.schema(table).names
-        cols = ", ".join(f"{quote(c.name)} {storable_type(c.data_type).simpleString()}" for c in new)
-        self.spark.sql(f"ALTER TABLE {self.fq(table)} ADD COLUMNS ({cols})")
+        if new:
+            cols = ", ".join(f"{quote(c.name)} {storable_type(c.data_type).simpleString()}" for c in new)
+            self.spark.sql(f"ALTER TABLE {self.fq(table)} ADD COLUMNS ({cols})")
+        if wider:
+            self._set_types(table, evolved)
         self.spark.catalog.refreshTable(self.fq(table))
         order = _merge_order(order, batch.names, [c.name for c in new])
         self._set_column_order(table, order)
@@ -392,9 +395,21 @@ class TableStore:
         return [c.name for c in new]
 
     def evolved_schema(self, table: str, batch: T.StructType) -> T.StructType:
-        """The stored schema as it will be once the batch's new columns are added."""
-        new = schema_diff(batch, self.schema(table), self.case_sensitive)
-        return T.StructType(self.schema(table).fields + [T.StructField(c.name, storable_type(c.data_type)) for c in new])
+        """The stored schema as it will be once the batch's new columns and inner fields are added."""
+        return union_schema([self.schema(table), batch], self.case_sensitive)
+
+    def _set_types(self, table: str, evolved: T.StructType) -> None:
+        """Give the table's columns their types in ``evolved``.
+
+        SQL cannot add a field inside a column of a file table, so this asks the
+        catalog, as ``ALTER TABLE ... ADD COLUMNS`` does itself.
+        """
+        partition = self._partition_columns(table)
+        data = T.StructType([T.StructField(f.name, evolved[f.name].dataType) for f in self.schema(table).fields if f.name not in partition])
+        session = self.spark._jsparkSession
+        state = session.sessionState()
+        name = state.sqlParser().parseTableIdentifier(self.fq(table))
+        state.catalog().alterTableDataSchema(name, session.parseDataType(data.json()))
 
     def _partition_columns(self, table: str) -> list[str]:
         """Partition columns of a table; they never change, so they are looked up once."""
@@ -588,11 +603,12 @@ def _counted(df: DataFrame):
 
 def _storable(df: DataFrame) -> DataFrame:
     """Untyped columns cannot be appended to later, so store them as text."""
-    if not any(isinstance(f.dataType, T.NullType) for f in df.schema.fields):
+    types = {f.name: storable_type(f.dataType) for f in df.schema.fields}
+    if all(same_type(f.dataType, types[f.name]) for f in df.schema.fields):
         return df
     return df.select(
         *[
-            (F.col(quote(f.name)).cast("string") if isinstance(f.dataType, T.NullType) else F.col(quote(f.name))).alias(f.name)
+            (F.col(quote(f.name)) if same_type(f.dataType, types[f.name]) else F.col(quote(f.name)).cast(types[f.name])).alias(f.name)
             for f in df.schema.fields
         ]
     )

@@ -8,7 +8,7 @@ from .catalog import (
     specs_from_catalog,
     warn_unapplied,
 )
-from .function_source import read_function_source, season_function_source
+from .function_source import read_function_parts, read_function_source, season_function_source
 from .scans import season_batches, season_range, snapshot
 from .spec import DEFAULT_YEARS, VARIANT_OPTIONS, DatasetSpec, variant_filter
 
@@ -18,6 +18,7 @@ __all__ = [
     "DatasetSpec",
     "SelectionError",
     "catalog_selection_frame",
+    "read_function_parts",
     "read_function_source",
     "resolve_catalog",
     "season_batches",
