@@ -1,13 +1,14 @@
-"""Exact de-duplication of texts by grouping.
+"""Exact de-duplication of texts by an extendible-hash index.
 
 Texts are equal when they are identical without white space.  Every text has a
-64-bit key.  A directory of key prefixes maps each key range to a bucket; while
-a bucket holds more rows than fit, its range is halved and the directory
-doubles.  Texts are grouped by bucket, key, digest and bytes, so different texts
-with the same key stay apart.  The groups are spread over all tasks by all of
-these together: the bucket alone does not decide where a row goes.  Spark
-combines equal texts where they lie before they move, so copies that make up a
-third of all rows move as a few rows.
+64-bit key, whose first bits lead through a directory to a bucket.  While a bucket
+holds more rows than fit, its key range is halved and the directory doubles.
+The bucket decides where a row goes: one owner task reads a bucket whole, compares
+the bytes of texts with the same key, and chains different ones.
+
+A bucket that cannot be split because one text fills it has several owners.  Each
+reduces its share to one entry for each text, and these few entries meet once
+more.  The finished index lies on shared files, where rows look up their entry.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .work import kept_rows, numbered
+from .work import kept_rows, numbered, stored
 
 #: The directory has at most 2**MAX_DEPTH entries.
-MAX_DEPTH = 12
-BUCKET_ROWS = 1_000_000
+MAX_DEPTH = 14
+#: Rows that fit a bucket; more where the whole directory could not hold the table otherwise.
+BUCKET_ROWS = 10_000
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -49,16 +51,19 @@ def split_buckets(counts: np.ndarray, bucket_rows: int) -> np.ndarray:
 
 
 def _directory(entries: DataFrame, bucket_rows: int) -> DataFrame:
-    """(prefix, bucket) for every prefix; 2**MAX_DEPTH rows at any size of the table."""
+    """(prefix, bucket, owners) for every prefix; 2**MAX_DEPTH rows at any size of the table."""
     counts = np.zeros(1 << MAX_DEPTH, np.int64)
     for prefix, n in entries.groupBy("prefix").count().collect():
         counts[prefix] = n
-    rows = list(enumerate(split_buckets(counts, bucket_rows).tolist()))
-    return entries.sparkSession.createDataFrame(rows, "prefix int, bucket int")
+    bucket_rows = max(bucket_rows, 2 * int(counts.sum()) >> MAX_DEPTH)
+    bucket = split_buckets(counts, bucket_rows)
+    owners = -(-np.bincount(bucket, counts, len(counts)).astype(np.int64)[bucket] // bucket_rows)
+    rows = list(zip(range(len(counts)), bucket.tolist(), np.maximum(owners, 1).tolist()))
+    return entries.sparkSession.createDataFrame(rows, "prefix int, bucket int, owners long")
 
 
 def _indexed(docs: DataFrame, id_col: str, text_col: str, bucket_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The numbered rows with their keys, and one row for each different text."""
+    """The numbered rows with their keys, and the index: one entry for each different text."""
     bare = without_space(F.col(text_col))
     key = F.xxhash64(bare)
     entries = numbered(
@@ -68,12 +73,23 @@ def _indexed(docs: DataFrame, id_col: str, text_col: str, bucket_rows: int) -> t
     )
     doc_id = F.col("row")[id_col]
     order = F.struct((-F.col("n_chars")).alias("n"), doc_id.isNull().alias("no_id"), doc_id.alias("keep_id"), "uid")
+    placed = entries.join(F.broadcast(_directory(entries, bucket_rows)), "prefix").select(
+        "bucket", F.pmod(F.xxhash64("uid"), "owners").alias("owner"), "owners", "key", "text_sha256",
+        without_space(F.col("row")[text_col]).alias("bytes"), order.alias("first"),
+    )
+    chains = (
+        placed.repartition("bucket", "owner")
+        .groupBy("bucket", "owner", "owners", "key", "text_sha256", "bytes")
+        .agg(F.count("*").alias("group_size"), F.min("first").alias("first"))
+    )
+    # Only texts of buckets with several owners need to be compared again.
+    shared = F.when(F.col("owners") > 1, F.col("bytes"))
     texts = (
-        entries.join(F.broadcast(_directory(entries, bucket_rows)), "prefix")
-        .groupBy("bucket", "key", "text_sha256", without_space(F.col("row")[text_col]).alias("bytes"))
-        .agg(F.count("*").alias("group_size"), F.min(order).alias("first"))
+        chains.select("key", "text_sha256", "group_size", "first", shared.alias("bytes"))
+        .groupBy("key", "text_sha256", "bytes")
+        .agg(F.sum("group_size").alias("group_size"), F.min("first").alias("first"))
     )
-    return entries, texts.select("key", "text_sha256", "group_size", "first")
+    return entries, stored(texts.select("key", "text_sha256", "group_size", "first"), "dedup-index")
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_rows: int = BUCKET_ROWS) -> DataFrame:

@@ -43,6 +43,19 @@ def test_exact_copies_match_a_plain_grouping(spark):
     assert exact_dedup.copy_groups(docs.limit(0)).collect() == []
 
 
+def test_a_text_that_fills_buckets_has_several_owners(spark):
+    texts = ["same text"] * 60 + ["same  text "] * 5 + [f"text {n % 40}" for n in range(80)]
+    docs = documents(spark, texts, 0)
+    plain = {}
+    for row in docs.collect():
+        plain.setdefault("".join(row.text.split()), []).append((-len(row.text), row.doc_id))
+    expected = {doc_id: (min(group)[1], len(group)) for group in plain.values() for _, doc_id in group}
+    for bucket_rows in (1, 7, 1000):
+        got = exact_dedup.copy_groups(docs, bucket_rows=bucket_rows).collect()
+        assert {r.doc_id: (r.keep_id, r.group_size) for r in got} == expected and len(got) == len(texts)
+        assert exact_dedup.drop_copies(docs, bucket_rows=bucket_rows).count() == len(plain)
+
+
 def test_buckets_split_until_they_fit():
     counts = np.array([5, 5, 0, 1, 100, 0, 0, 0])
     assert exact_dedup.split_buckets(counts, 6).tolist() == [0, 1, 2, 2, 4, 5, 6, 6]
