@@ -27,6 +27,14 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?:(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>|[^>]*>)|<[!?][^>]*>""",
     re.S | re.I,
 )
+#: The same without regard to quotes.
+_PLAIN_MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>[^>]*)>|<[!?][^>]*>", re.S | re.I
+)
+#: After so many tags whose quotes are never closed, a page's quotes mean nothing.
+MAX_UNCLOSED = 16
+#: Of more open elements than this, the outermost ones are forgotten.
+MAX_DEPTH = 100
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _LABEL = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -43,13 +51,18 @@ def _labels(name: str, attributes: str) -> tuple[str, ...]:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The blocks in page order; unclosed, crossed and stray tags are accepted."""
+    """The blocks in page order; unclosed, crossed and stray tags are accepted.
+
+    The time grows with the length of the page, however untidy it is.
+    """
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
     hidden: list[str] = []
     unclosed: set[str] = set()
-    linked = at = links = 0
+    linked = at = links = broken = 0
+    last = page.rfind(">") + 1  # no tag ends behind it
+    markup = _MARKUP
 
     def close_block() -> None:
         nonlocal linked
@@ -74,7 +87,7 @@ def page_blocks(page: str) -> list[Block]:
         """Where the raw part that starts at ``at`` ends; without a closing tag, a self-closed one is empty."""
         if empty and (name in unclosed or hidden[-1:] == ["svg"]):
             return at
-        if end := _RAW[name].search(page, at):
+        if end := _RAW[name].search(page, at, last):
             return end.end()
         unclosed.add(name)
         return at if empty else len(page)
@@ -92,11 +105,17 @@ def page_blocks(page: str) -> list[Block]:
         elif not empty and (name in _HIDDEN or in_svg and name in _SVG_NOTES):
             hidden.append(name)
 
-    while tag := _MARKUP.search(page, at):
+    while tag := markup.search(page, at, last):
         add(page[at : tag.start()])
         at = tag.end()
         if not tag["name"]:
+            if at == last and page.startswith("<!--", tag.start()) and not tag[0][4:].endswith("-->"):
+                at = len(page)
             continue
+        if tag["attributes"] is None:
+            broken += 1
+            if broken == MAX_UNCLOSED:
+                markup = _PLAIN_MARKUP
         name = tag["name"].lower()
         if name in _RAW and not tag["close"]:
             at = raw_end(name, page[at - 2] == "/")
@@ -127,6 +146,7 @@ def page_blocks(page: str) -> list[Block]:
                     break
         if name not in VOID_TAGS:
             stack.append((name, _labels(name, tag["attributes"] or "")))
-    add(page[at:])
+            del stack[:-MAX_DEPTH]
+    add(page[at:].partition("<!--")[0])
     close_block()
     return blocks

@@ -204,5 +204,6 @@ def read_captures(shards: list[dict], requests: DataFrame, id_col: str = "page_i
     if not shards:
         return wanted.sparkSession.createDataFrame([], CAPTURE)
     wanted = wanted.withColumn("shard", shard_of("key", "page_id"))
-    wanted = wanted.repartitionByRange("shard", "key", "page_id").sortWithinPartitions("shard", "key", "page_id")
+    # Requests are small and captures are not, so the number of tasks follows the shards.
+    wanted = wanted.repartitionByRange(len(shards), "shard", "key", "page_id").sortWithinPartitions("shard", "key", "page_id")
     return wanted.mapInArrow(read, CAPTURE)

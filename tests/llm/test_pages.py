@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import pytest
 
@@ -178,3 +179,20 @@ def test_gradients_agree_with_differences():
         w[at] -= 2e-3
         assert (up - loss()) / 2e-3 == pytest.approx(slope[at], rel=0.02, abs=1e-4)
         w[at] += 1e-3
+
+
+@pytest.mark.parametrize(
+    "part", ['<p title="', '<p title="x>" ', "<a", "<p 'a>\" ", "<div class=x>y ", "<!-- ", "<ul></p>", "<script></script ", "<b>&amp "]
+)
+def test_long_untidy_pages_take_seconds(part):
+    start = time.monotonic()
+    blocks = html_blocks.page_blocks("<p>first</p>" + part * (1_000_000 // len(part)))
+    assert blocks[0].text == "first" and time.monotonic() - start < 20
+
+
+def test_text_behind_the_last_tag():
+    texts = lambda page: [block.text for block in html_blocks.page_blocks(page)]
+    assert texts("<p>a</p>b <c") == ["a", "b <c"]
+    assert texts("<p>a</p>b <!-- c") == ["a", "b"]
+    assert texts("<p>a</p>b <!-- <i> c") == ["a", "b"]
+    assert texts("<p>a</p>b <!-- <i> --> c") == ["a", "b c"]
