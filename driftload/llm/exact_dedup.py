@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from .work import kept_rows, numbered, stored
 
 #: The directory has at most 2**MAX_DEPTH entries.
-MAX_DEPTH = 14
+MAX_DEPTH = 16
 #: Rows that fit a bucket; more where the whole directory could not hold the table otherwise.
-BUCKET_ROWS = 10_000
+BUCKET_ROWS = 2_000
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
