@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: link a node's larger
     neighbours to its smallest one, then its smaller neighbours likewise.  The
     number of links never grows and each round is a join on the node, which
-    Spark splits where one node has very many links.
+    Spark splits where one node has very many links.  Stored links take far less
+    room than in memory, so the joins are merges and never sent out whole.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = stored(edges, "links")
@@ -27,9 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = both.where("b > a").join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        small = large.join(lowest.hint("merge"), "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(small.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
         after = _signature(edges)
         if after == before:

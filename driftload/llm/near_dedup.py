@@ -80,7 +80,9 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
         "cell", F.when(F.col("step") == 0, F.col("counts")).when(F.col("up"), F.col("counts") + one).otherwise(F.col("counts") - one)
     )
     shared = cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-    near = cells.join(shared.where("low <> high").select("cell"), "cell").select("fingerprint", "step", "segment", "up")
+    # Spark's size estimates do not count the rows that explode adds: without the hint it may send all cells to every machine.
+    shared = shared.where("low <> high").select("cell").hint("merge")
+    near = cells.join(shared, "cell").select("fingerprint", "step", "segment", "up")
 
     position = F.when(F.col("step") == 0, F.array(F.lit(-1))).otherwise(F.expr("sequence(4 * segment, 4 * segment + 3)"))
     flips = near.select("fingerprint", "up", F.explode(position).alias("position"))
@@ -95,7 +97,7 @@ def _with_groups(rows: DataFrame, order: Column) -> DataFrame:
     """Adds ``first``, the smallest ``order`` among the rows whose fingerprints are connected."""
     prints = stored(rows.groupBy("fingerprint").agg(F.min(order).alias("first")), "fingerprints")
     roots = connected_components(fingerprint_links(prints)).withColumnRenamed("node", "fingerprint")
-    prints = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    prints = prints.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = prints.groupBy("root").agg(F.min("first").alias("first"))
     groups = prints.select("fingerprint", "root").join(groups, "root").select("fingerprint", "first")
     return rows.join(groups, "fingerprint")

@@ -107,6 +107,12 @@ def test_links_connect_fingerprints_up_to_two_bits_apart(spark):
     assert roots([(signed[r.a], signed[r.b]) for r in links], prints) == roots(close, prints)
 
 
+def test_fingerprints_are_linked_without_sending_all_cells_to_every_machine(spark):
+    # A table whose size Spark knows and takes for small, though each fingerprint has 33 cells.
+    links = near_dedup.fingerprint_links(spark.range(20_000).selectExpr("xxhash64(id) as fingerprint"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(4)
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
