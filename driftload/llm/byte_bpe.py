@@ -79,9 +79,10 @@ class Codec:
             raise ValueError("the ranks must run from 0 without gaps")
         self._encode = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.vocabulary)).encode
         self._pretokens = regex.compile(pattern).findall
-        # Most words come from their own memo, so the pre-tokens behind them need little memory.
-        self._of_pretoken = Memo(lambda token: _packed(self._encode(_as_characters(token.encode()))), memory=16 << 20)
-        self._of_word = Memo(lambda word: self._of_text(" " + word), memory=96 << 20)
+        # Most words come from their own memo, so the pre-tokens behind them need little memory.  A worker keeps both
+        # for as long as it lives, beside whatever runs after the encoding, and an executor has a worker for each core.
+        self._of_pretoken = Memo(lambda token: _packed(self._encode(_as_characters(token.encode()))), memory=8 << 20)
+        self._of_word = Memo(lambda word: self._of_text(" " + word), memory=48 << 20)
 
     def learn(self, texts: list[str]) -> None:
         """Encode the pre-tokens that these texts have for the first time in one call, which is faster than one by one."""
@@ -159,7 +160,8 @@ def round_trip(text: Column, rank_file: bytes) -> Column:
     """A struct of each whole text's ``ids`` and the bytes they are ``decoded`` to.
 
     Both come from one pass; decoding a column of ids that is itself computed
-    would make Spark encode every text twice.
+    would make Spark encode every text twice.  Spark never copies a function
+    that is not deterministic to several places of a plan, so it counts as one.
     """
 
     @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
@@ -169,7 +171,7 @@ def round_trip(text: Column, rank_file: bytes) -> Column:
         decoded = pa.array([codec.decode(np.frombuffer(x, "<i4")) for x in ids], pa.binary())
         return pa.StructArray.from_arrays([_id_lists(ids), decoded], ["ids", "decoded"])
 
-    return there_and_back(text)
+    return there_and_back.asNondeterministic()(text)
 
 
 def round_trip_digests(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from driftload.llm import byte_bpe, repetition, token_shards
+from driftload.llm.text_arrays import Memo
 from rows import documents, odd_documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -106,6 +107,12 @@ def test_byte_bpe_ids_equal_those_of_the_reference_library_and_decode_to_the_tex
     assert byte_bpe.round_trip_digests(docs.limit(0), ranks).collect() == []
 
 
+def test_remembered_ids_leave_room_for_other_work_in_the_same_worker():
+    codec = byte_bpe.Codec(vocabulary("byte_bpe_50k.tiktoken"))
+    halves = [memo.memory for memo in vars(codec).values() if isinstance(memo, Memo)]
+    assert len(halves) == 2 and 2 * sum(halves) <= 112 << 20
+
+
 def test_token_shards_hold_every_document_in_order(spark, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     docs = odd_documents(spark)
