@@ -109,7 +109,13 @@ def _ahead(by: list[str], *order: str, words: str = "words") -> Column:
 
 
 def _mixed(docs: DataFrame, id_col: str, text_col: str, sources: Column, share: float, weights: tuple, max_copies: int, seed: int):
-    """The numbered rows with their pattern, size and copies; sizes and targets by source."""
+    """The numbered rows with their place in the order; the same rows with their copies; sizes and targets by source.
+
+    The words ahead of a row never shrink along the order, so the documents
+    taken once more than the others of their pattern are its first ones.  The
+    last of them is all that the rows need to know: one small row for each
+    pattern goes to every machine, and no text is shuffled.
+    """
     spark = docs.sparkSession
     rows = numbered(
         docs, "mix", size=_words(F.col(text_col)), pattern=F.array_sort(F.array_distinct(sources)),
@@ -123,24 +129,28 @@ def _mixed(docs: DataFrame, id_col: str, text_col: str, sources: Column, share:
     targets = source_targets(sizes, share, weights, max_copies)
     taken = route_words(counted, targets, max_copies)
 
-    plan = []
-    for pattern, words in counted.items():
-        whole, rest = divmod(taken[pattern], words) if words else (0, 0)
-        plan.append((list(pattern), whole, rest))
-    schema = T.StructType([
-        T.StructField("pattern", T.ArrayType(T.StringType())), T.StructField("whole", T.IntegerType()), T.StructField("rest", T.LongType())
-    ])
-    plan = spark.createDataFrame(plan, schema)
+    shares = {pattern: divmod(taken[pattern], words) if words else (0, 0) for pattern, words in counted.items()}
+    rests = spark.createDataFrame([(list(pattern), rest) for pattern, (_, rest) in shares.items()], "pattern array<string>, rest long")
 
     rows = rows.withColumns({"part": F.shiftrightunsigned("order", 64 - ORDER_BITS), "task": F.shiftright("uid", TASK_ROW_BITS)})
     part, place = ["pattern", "part"], ["pattern", "part", "order", "task"]
     words = F.sum("size").alias("words")
-    parts = rows.groupBy(part).agg(words).select(*part, _ahead(["pattern"], "part").alias("before")).join(plan, "pattern")
+    parts = rows.groupBy(part).agg(words).select(*part, _ahead(["pattern"], "part").alias("before")).join(rests, "pattern")
     places = rows.groupBy(place).agg(words).withColumn("ahead", _ahead(part, "order", "task")).join(parts, part)
-    places = places.select(*place, "whole", (F.col("rest") - F.col("before") - F.col("ahead")).alias("left"))
-    placed = rows.select("uid", *place, "size").withColumn("ahead", _ahead(place, "uid", words="size")).join(places, place)
-    once_more = F.col("ahead") + F.col("size") / 2 < F.col("left")
-    placed = placed.select("uid", (F.col("whole") + once_more.cast("int")).alias("copies"))
+    places = places.select(*place, (F.col("rest") - F.col("before") - F.col("ahead")).alias("left"))
+    ordered = rows.select("uid", *place, "size").withColumn("ahead", _ahead(place, "uid", words="size")).join(places, place)
+    once_more = ordered.where(F.col("ahead") + F.col("size") / 2 < F.col("left"))
+    at = F.struct("part", "order", "task", "uid")
+    last = {tuple(pattern): end for pattern, end in once_more.groupBy("pattern").agg(F.max(at)).collect()}
+
+    copies = spark.createDataFrame(
+        [(list(pattern), whole, last.get(pattern)) for pattern, (whole, _) in shares.items()],
+        "pattern array<string>, whole int, last struct<part: long, order: long, task: long, uid: long>",
+    )
+    is_first = F.coalesce(at <= F.col("last"), F.lit(False))
+    placed = rows.join(F.broadcast(copies), "pattern").select(
+        "uid", "row", "pattern", F.col("size").alias("words"), (F.col("whole") + is_first.cast("int")).alias("copies")
+    )
     return rows, placed, sizes, targets
 
 
@@ -152,9 +162,8 @@ def mix_sources(
 
     ``source_col`` holds one source or an array of them; null is a source of its own.
     """
-    rows, placed, _, _ = _mixed(docs, id_col, text_col, _sources(docs, source_col), share, weights, max_copies, seed)
-    taken = rows.select("uid", "row").join(placed.where("copies > 0"), "uid")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+    _, placed, _, _ = _mixed(docs, id_col, text_col, _sources(docs, source_col), share, weights, max_copies, seed)
+    return placed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def _sources(docs: DataFrame, source_col: str) -> Column:
@@ -175,10 +184,11 @@ def mix_report(
     text, any may come first.
     """
     docs = docs.select(id_col, text_col, source_col)
-    rows, placed, sizes, targets = _mixed(docs, id_col, text_col, _sources(docs, source_col), share, weights, max_copies, seed)
+    _, placed, sizes, targets = _mixed(docs, id_col, text_col, _sources(docs, source_col), share, weights, max_copies, seed)
     by_source = docs.sparkSession.createDataFrame(
         [(name, sizes[name], targets[name]) for name in sizes], "source string, source_size long, target double"
     )
-    first = rows.select("uid", "size", F.col("row")[id_col].alias(id_col), F.get("pattern", F.lit(0)).alias("first"))
-    first = first.join(by_source, F.col("first").eqNullSafe(F.col("source"))).join(placed, "uid")
-    return first.select(id_col, "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    first = F.get("pattern", F.lit(0))
+    return placed.join(F.broadcast(by_source), first.eqNullSafe(F.col("source"))).select(
+        F.col("row")[id_col].alias(id_col), F.col("words").alias("size"), "source_size", "target", (F.col("words") * F.col("copies")).alias("taken")
+    )

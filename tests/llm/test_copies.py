@@ -174,6 +174,12 @@ def test_rows_without_an_id_are_ordered_in_many_parts(spark):
     assert report(texts) == report(texts.repartition(3))
 
 
+def test_mixing_never_shuffles_the_texts(spark):
+    docs = documents(spark, [f"text number {i}" for i in range(50)])
+    for mixed in (source_mix.mix_sources(docs), source_mix.mix_report(docs)):
+        assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_mix_of_documents_with_several_sources(spark):
     docs = spark.createDataFrame(
         [(i, "some words here", s) for i, s in enumerate([["a"], ["b", "a"], ["b"], [], None] * 20)], "doc_id long, text string, source array<string>"
